@@ -1,9 +1,11 @@
 """Reduce delivered feeds to the latest version of each key.
 
-The latest row per key is taken with ``max_by`` over a version struct: an
-aggregate that is combined map-side, so a key delivered many times (one
-contract can carry a large share of rows) is reduced inside each task before
-the shuffle instead of being sorted whole in one task, as a window would.
+The latest row per key is the maximum of a struct (version fields first, then
+the whole row): an aggregate that is combined map-side, so a key delivered
+many times (one contract can carry a large share of rows) is reduced inside
+each task before the shuffle instead of being sorted whole in one task, as a
+window would.  Rows tied on the version are decided by their content, so
+reruns always pick the same row.
 """
 
 from __future__ import annotations
@@ -17,11 +19,16 @@ from conformer.functions.mapping import utc_timestamp
 
 
 def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` tuple (NULLs smallest), columns unchanged."""
-    version = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)])
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    picked = df.groupBy(*key).agg(F.max_by(row, version).alias("__row"))
-    return picked.select("__row.*")
+    """One row per key: the row with the greatest ``order`` tuple (NULLs smallest), columns unchanged.
+
+    Ties on ``order`` go to the greatest row content (column by column, NULL smallest).
+    """
+    ranked = F.struct(
+        *[o.alias(f"__o{i}") for i, o in enumerate(order)],
+        F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("__row"),
+    )
+    picked = df.groupBy(*key).agg(F.max(ranked).alias("__best"))
+    return picked.select("__best.__row.*")
 
 
 def _version_order(creation_text: str) -> list[Column]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from conformer.functions.mapping import utc_timestamp
 from conformer.functions.timeutil import batch_id, next_utc_midnight, utc_day
 from conformer.operators import joins
+from conformer.operators.versions import latest_by
 from conformer.plans.transactions import map_claims
 from conformer.schemas import HISTORY_SCHEMA, TRANSACTION_COLUMNS
 
@@ -70,8 +71,9 @@ def write_history(rows: DataFrame, path: str) -> str:
     """Write history rows partitioned by BATCH_ID, replacing only the batches present in ``rows``."""
     (
         rows.select(*HISTORY_SCHEMA.fieldNames())
-        .hint("rebalance", "BATCH_ID")
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "BATCH_ID")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", 5_000_000)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("BATCH_ID")
         .parquet(path)
@@ -113,9 +115,9 @@ def trace_rows(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     return history_rows(claims, contracts, lineage=True).select("NSE_ID", "BATCH_ID", *LINEAGE_COLUMNS)
 
 
-def _version(creation_text: str = "CREATION_DATE") -> Column:
+def _version_order(creation_text: str = "CREATION_DATE") -> list[Column]:
     parsed = utc_timestamp(creation_text)
-    return F.struct(parsed.isNotNull(), F.coalesce(parsed, F.lit(0).cast("timestamp")), F.col("ARRIVED_AT"))
+    return [parsed.isNotNull(), F.coalesce(parsed, F.lit(0).cast("timestamp")), F.col("ARRIVED_AT")]
 
 
 def current_state(claims: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -129,8 +131,7 @@ def current_state(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     run time of the winning row's batch.
     """
     kept = joins.keep_known_contracts(claims, contracts)
-    row = F.struct(*[F.col(f"`{c}`") for c in claims.columns])
-    winners = kept.groupBy("CLAIM_ID").agg(F.max_by(row, _version()).alias("__w")).select("__w.*")
+    winners = latest_by(kept, ["CLAIM_ID"], _version_order())
     return map_claims(winners, next_utc_midnight("ARRIVED_AT"))
 
 
@@ -143,8 +144,7 @@ def upsert_batch(state: DataFrame, batch_claims: DataFrame, contracts: DataFrame
     """
     kept = joins.keep_known_contracts(batch_claims, contracts)
     both = state.unionByName(kept.select(*state.columns))
-    row = F.struct(*[F.col(f"`{c}`") for c in state.columns])
-    return both.groupBy("CLAIM_ID").agg(F.max_by(row, _version()).alias("__w")).select("__w.*")
+    return latest_by(both, ["CLAIM_ID"], _version_order())
 
 
 def retry_rows(claims: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -25,6 +25,9 @@ from conformer.schemas import (
     TRANSACTION_SCHEMA,
 )
 
+# Rows per written file at most; larger partition directories get several files.
+DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
+
 FEED_TABLES = {
     "claim_records": CLAIM_RECORD_SCHEMA,
     "contract_records": CONTRACT_RECORD_SCHEMA,
@@ -60,20 +63,23 @@ def read_lookup_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_transactions(df: DataFrame, path: str, partitions: Sequence[str] = tuple(DEFAULT_PARTITIONS),
                        mode: str = "overwrite", fmt: str = "parquet",
-                       schema: T.StructType = TRANSACTION_SCHEMA) -> str:
+                       schema: T.StructType = TRANSACTION_SCHEMA, write_tasks: int | None = None,
+                       max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> str:
     """Write a transactions frame as a partitioned table; returns a message naming the path.
 
     The frame must match ``schema`` exactly (names, order, types, nullability,
-    metadata); otherwise nothing is written.  Rows are clustered by the
-    partition columns before the write so each task writes few files.
+    metadata); otherwise nothing is written.  Rows are hash-partitioned on the
+    partition columns into ``write_tasks`` tasks (default: the session's shuffle
+    partitions), so each directory is written by one task in parallel with the
+    others, and files are cut at ``max_records_per_file`` rows so a directory
+    holding a large share of the rows is not one huge file.
     """
     require_schema(df, schema)
     writer_df = df
     if partitions:
-        # One shuffle so each partition directory is written by few tasks;
-        # rebalance lets AQE split a hot partition value across tasks.
-        writer_df = df.hint("rebalance", *partitions)
-    writer = writer_df.write.format(fmt).mode(mode)
+        tasks = write_tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer_df = df.repartition(tasks, *partitions)
+    writer = writer_df.write.format(fmt).mode(mode).option("maxRecordsPerFile", max_records_per_file)
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.save(path)

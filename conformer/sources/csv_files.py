@@ -93,3 +93,21 @@ def infer_claim_frame(spark: SparkSession, lines: DataFrame) -> DataFrame:
         v = F.col(f"__v{i}")
         cols.append((v if kind == _STRING else v.try_cast(_TYPE_NAMES[kind])).alias(name))
     return values.select(*cols)
+
+
+def read_feed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Delivered files as a line table (FILE_NAME, MODIFIED_AT, LINE_NO, LINE), like ``feed_lines``.
+
+    Each file is read whole by one task (delivery files are bounded daily
+    exports) and split on line feeds, so a CRLF line keeps its carriage return
+    and line numbers are exact; the decoders of ``conformer.sources.feeds``
+    then apply unchanged.
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("FILE_NAME"),
+        F.col("_metadata.file_modification_time").alias("MODIFIED_AT"),
+        F.col("value"),
+    )
+    return files.select(
+        "FILE_NAME", "MODIFIED_AT", F.posexplode(F.split(F.col("value"), "\n")).alias("__i", "LINE")
+    ).select("FILE_NAME", "MODIFIED_AT", (F.col("__i") + 1).cast("int").alias("LINE_NO"), "LINE")

@@ -117,19 +117,25 @@ def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return per_key.where((F.col("ROW_COUNT") > 1) | has_null).select(*key, "ROW_COUNT", "DISTINCT_ROWS")
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """(COLUMN_NAME, APPROX_DISTINCT): HyperLogLog++ estimate of distinct non-NULL values per column.
-
-    With ``rsd`` 0.01 an estimate is within 5% of the exact count with
-    overwhelming probability; one pass, sketches merged map-side.
+def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, lg_config_k: int = 14) -> DataFrame:
+    """(COLUMN_NAME, APPROX_DISTINCT): HyperLogLog estimate of distinct non-NULL values per column.
+
+    One pass; each task builds a DataSketches HLL sketch per column
+    (``2**lg_config_k`` buckets, relative standard error about 0.8% at 14) and
+    the sketches are merged, so the estimate is within 5% of the exact count
+    with overwhelming probability.  Values are hashed by their text, so NaN is
+    one value.
     """
     columns = list(columns or df.columns)
-    totals = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"__d{i}") for i, c in enumerate(columns)])
+    sketches = df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f"`{c}`").cast("string"), lg_config_k)).alias(f"__d{i}")
+          for i, c in enumerate(columns)]
+    )
     per_column = F.explode(
         F.array(*[F.struct(F.lit(c).alias("COLUMN_NAME"), F.col(f"__d{i}").cast("bigint").alias("APPROX_DISTINCT"))
                   for i, c in enumerate(columns)])
     ).alias("p")
-    return totals.select(per_column).select("p.COLUMN_NAME", "p.APPROX_DISTINCT")
+    return sketches.select(per_column).select("p.COLUMN_NAME", "p.APPROX_DISTINCT")
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, report_share: float | None = None,

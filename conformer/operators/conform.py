@@ -50,14 +50,16 @@ def conform_schema(df: DataFrame, schema: T.StructType = TRANSACTION_SCHEMA,
     return df.select(*cols, *[F.col(c) for c in keep])
 
 
+_BARRIER = "__partition"
+
+
 def _null_guard(name: str) -> Column:
-    # The guard mixes in a non-deterministic term so the optimizer neither prunes
-    # it (a bare count still checks every row) nor moves it below a join or
-    # filter whose dropped rows it must not see.
+    # The guard reads a column computed by a non-deterministic expression, so the
+    # optimizer neither prunes it (a bare count still checks every row) nor moves
+    # it below the projection that computes the checked value (which would
+    # evaluate a UDF twice) or below a join whose dropped rows it must not see.
     message = F.lit(f"NULL in non-nullable column {name}")
-    return F.when(F.col(name).isNull(), F.raise_error(message).cast("boolean")).otherwise(
-        F.spark_partition_id() >= 0
-    )
+    return F.when(F.col(name).isNull(), F.raise_error(message).cast("boolean")).otherwise(F.col(_BARRIER) >= 0)
 
 
 def _non_null_literal(dtype: T.DataType) -> Column:
@@ -83,7 +85,7 @@ def enforce_not_null(df: DataFrame, schema: T.StructType = TRANSACTION_SCHEMA,
     Expects a frame already conformed to ``schema``; ``keep`` columns follow unchanged.
     """
     required = [f for f in schema.fields if not f.nullable]
-    checked = df
+    checked = df.select("*", F.spark_partition_id().alias(_BARRIER))
     for f in required:
         checked = checked.where(_null_guard(f.name))
     cols = []

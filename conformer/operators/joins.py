@@ -82,6 +82,8 @@ def _join_keyed(left: DataFrame, keyed: DataFrame, pairs: KeyPairs, values: Sequ
     hot = hot_keys(left, left_cols, hot_key_rows)
     n_hot = hot.count()
     if n_hot == 0:
+        # Beyond the checked bound the right side is never broadcast: sort-merge, which spills.
+        keyed = keyed.hint("merge")
         joined = left.join(keyed, _condition(left, keyed, pairs), how)
         return joined.select(*[left[c] for c in left.columns], *[keyed[v] for v in out_values])
     if n_hot > max(broadcast_rows, 1):
@@ -99,7 +101,7 @@ def _join_keyed(left: DataFrame, keyed: DataFrame, pairs: KeyPairs, values: Sequ
     salts = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
     right_salted = keyed.join(F.broadcast(hot_right), on=key_names, how="left").withColumn(
         _SALT, F.explode(salts)
-    ).drop(_HOT)
+    ).drop(_HOT).hint("merge")
     cond = _condition(salted, right_salted, pairs) & (salted[_SALT] == right_salted[_SALT])
     joined = salted.join(right_salted, cond, how)
     return joined.select(*[salted[c] for c in left.columns], *[right_salted[v] for v in out_values])

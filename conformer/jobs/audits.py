@@ -165,3 +165,10 @@ def contracts_latest_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return versions.contract_duplicates(read_contracts(spark, folder))
+
+
+def contract_period_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim rows whose date of loss falls outside the insured span of their contract."""
+    from conformer.operators.periods import period_violations
+
+    return period_violations(read_claims(spark, folder), read_contracts(spark, folder))

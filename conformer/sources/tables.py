@@ -68,17 +68,21 @@ def write_transactions(df: DataFrame, path: str, partitions: Sequence[str] = tup
     """Write a transactions frame as a partitioned table; returns a message naming the path.
 
     The frame must match ``schema`` exactly (names, order, types, nullability,
-    metadata); otherwise nothing is written.  Rows are hash-partitioned on the
-    partition columns into ``write_tasks`` tasks (default: the session's shuffle
-    partitions), so each directory is written by one task in parallel with the
-    others, and files are cut at ``max_records_per_file`` rows so a directory
-    holding a large share of the rows is not one huge file.
+    metadata); otherwise nothing is written.  Rows are clustered on the
+    partition columns with a ``rebalance`` hint: adaptive execution sizes the
+    write tasks from the actual data and splits a partition value holding a
+    large share of the rows over several tasks and files, so each directory
+    gets few files and no task writes a whole hot value.  ``write_tasks``
+    instead fixes the number of tasks (plain hash partitioning, no splitting).
+    Files are cut at ``max_records_per_file`` rows.
     """
     require_schema(df, schema)
     writer_df = df
     if partitions:
-        tasks = write_tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        writer_df = df.repartition(tasks, *partitions)
+        if write_tasks:
+            writer_df = df.repartition(write_tasks, *partitions)
+        else:
+            writer_df = df.hint("rebalance", *partitions)
     writer = writer_df.write.format(fmt).mode(mode).option("maxRecordsPerFile", max_records_per_file)
     if partitions:
         writer = writer.partitionBy(*partitions)

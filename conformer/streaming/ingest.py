@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from conformer.operators import joins
 from conformer.plans.transactions import map_claims
 from conformer.schemas import CLAIM_RECORD_SCHEMA, HISTORY_SCHEMA
+from conformer.session import work_root
 
 BATCH_COLUMN = "BATCH_ID"
 
@@ -51,6 +52,18 @@ def write_micro_batch(df: DataFrame, path: str, epoch_id: int) -> None:
     )
 
 
+def static_contract_keys(contracts: DataFrame) -> DataFrame:
+    """Distinct contract ids of the static contracts, checkpointed once for all micro-batches.
+
+    The checkpoint is written to the session's reliable checkpoint folder, so
+    every micro-batch joins against a small stored table instead of
+    re-reducing the contract feed.
+    """
+    work_root(contracts.sparkSession)
+    keys = contracts.select("CONTRACT_ID").where(F.col("CONTRACT_ID").isNotNull()).distinct()
+    return keys.checkpoint(eager=True)
+
+
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, trigger: str,
            name: str | None, output_mode: str = "append") -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
@@ -74,8 +87,10 @@ def ingest_on_arrival(spark: SparkSession, landing: str, contracts: DataFrame, t
     transaction columns with SYSTEM_TIMESTAMP = the micro-batch's start time
     and writes them under its BATCH_ID.
     """
+    keys = static_contract_keys(contracts)
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        kept = joins.keep_known_contracts(batch, contracts)
+        kept = joins.keep_known_contracts(batch, keys)
         tx = map_claims(kept, F.current_timestamp())
         write_micro_batch(tx, table, epoch_id)
 
@@ -86,8 +101,10 @@ def stream_dropped_claims(spark: SparkSession, landing: str, contracts: DataFram
                           trigger: str = "availableNow", max_files_per_trigger: int | None = None,
                           name: str | None = None) -> StreamingQuery:
     """Divert streaming claims without a known contract into a dropped-claims side table."""
+    keys = static_contract_keys(contracts)
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_micro_batch(joins.drop_known_contracts(batch, contracts), table, epoch_id)
+        write_micro_batch(joins.drop_known_contracts(batch, keys), table, epoch_id)
 
     return _start(claim_stream(spark, landing, max_files_per_trigger), handle, checkpoint, trigger, name)
 

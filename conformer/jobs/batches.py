@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from conformer.functions.timeutil import batch_id, next_utc_midnight
 from conformer.plans import batches

@@ -6,7 +6,6 @@ import datetime as dt
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from conformer.functions.timeutil import next_utc_midnight

@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from conformer.functions.csvtext import csv_fields, strip_line
 from conformer.sources import feeds

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import struct
 
-import pytest
 from pyspark.sql import functions as F
 
 from conformer.functions.md4 import md4_hex, md4_hex_bytes

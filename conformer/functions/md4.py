@@ -2,9 +2,11 @@
 
 Spark has no MD4 built-in, and neither has Python's ``hashlib`` on current
 OpenSSL builds, so the transaction key is computed here: a numpy kernel hashes
-a whole Arrow batch at once, grouped by padded block count, inside a
-``pandas_udf`` on the executors.  MD4 is kept for compatibility with keys that
-already exist downstream; it is not a secure hash.
+a whole Arrow batch at once, grouped by padded block count, inside an Arrow
+UDF on the executors.  The kernel reads the UTF-8 bytes straight from the
+Arrow string buffers and writes the hex digests into a new Arrow buffer, so no
+Python object is created per row.  MD4 is kept for compatibility with keys
+that already exist downstream; it is not a secure hash.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,19 +62,17 @@ _ROUNDS = (
 )
 
 
-def _pad(messages: list[bytes], n_blocks: int) -> np.ndarray:
-    """Pad equally long-in-blocks messages into an (n, 16 * n_blocks) uint32 array."""
-    n = len(messages)
+def _pad(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, n_blocks: int) -> np.ndarray:
+    """Pad messages data[starts[i]:starts[i]+lengths[i]] into an (n, 16 * n_blocks) uint32 array."""
+    n = len(lengths)
     width = 64 * n_blocks
     buf = np.zeros((n, width), dtype=np.uint8)
-    lengths = np.fromiter((len(m) for m in messages), dtype=np.int64, count=n)
     total = int(lengths.sum())
     if total:
-        data = np.frombuffer(b"".join(messages), dtype=np.uint8)
         rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
-        starts = np.cumsum(lengths) - lengths
-        cols = np.arange(total, dtype=np.int64) - np.repeat(starts, lengths)
-        buf[rows, cols] = data
+        first = np.cumsum(lengths) - lengths
+        cols = np.arange(total, dtype=np.int64) - np.repeat(first, lengths)
+        buf[rows, cols] = data[np.repeat(starts, lengths) + cols]
     buf[np.arange(n), lengths] = 0x80
     bit_lengths = (lengths.astype(np.uint64) * np.uint64(8))[:, None]
     shifts = (np.arange(8, dtype=np.uint64) * np.uint64(8))[None, :]
@@ -93,36 +95,61 @@ def _digest_group(words: np.ndarray, n_blocks: int) -> np.ndarray:
     return np.stack(state, axis=1).astype("<u4")
 
 
-def md4_hex_bytes(messages: list[bytes]) -> list[str]:
-    """Lower-case hex MD4 digests of byte strings, computed in vectorised groups."""
-    out: list[str] = [""] * len(messages)
-    if not messages:
-        return out
-    n_blocks = np.fromiter(((len(m) + 8) // 64 + 1 for m in messages), dtype=np.int64, count=len(messages))
+# Lower-case hex digits of every byte value, as two ASCII codes each.
+_HEX = np.frombuffer(b"".join(f"{i:02x}".encode() for i in range(256)), dtype=np.uint8).reshape(256, 2)
+
+
+def md4_digests(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """(n, 16) uint8 MD4 digests of the byte ranges data[starts[i]:starts[i]+lengths[i]]."""
+    n = len(lengths)
+    out = np.zeros((n, 16), dtype=np.uint8)
+    n_blocks = (lengths + 8) // 64 + 1
     with np.errstate(over="ignore"):
         for nb in np.unique(n_blocks):
             idx = np.flatnonzero(n_blocks == nb)
-            group = [messages[i] for i in idx]
-            digests = _digest_group(_pad(group, int(nb)), int(nb))
-            raw = digests.tobytes()
-            for j, i in enumerate(idx):
-                out[i] = raw[16 * j : 16 * (j + 1)].hex()
+            words = _pad(data, starts[idx], lengths[idx], int(nb))
+            out[idx] = _digest_group(words, int(nb)).view(np.uint8).reshape(len(idx), 16)
     return out
 
 
+def md4_hex_bytes(messages: list[bytes]) -> list[str]:
+    """Lower-case hex MD4 digests of byte strings."""
+    lengths = np.fromiter((len(m) for m in messages), dtype=np.int64, count=len(messages))
+    starts = np.cumsum(lengths) - lengths
+    data = np.frombuffer(b"".join(messages), dtype=np.uint8)
+    digests = md4_digests(data, starts, lengths)
+    return [bytes(row).hex() for row in digests]
+
+
+def md4_hex_arrow(values: pa.Array) -> pa.Array:
+    """MD4 hex digests of the UTF-8 bytes of an Arrow string array; NULL stays NULL."""
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    values = values.cast(pa.large_string())
+    n = len(values)
+    validity, offsets_buf, data_buf = values.buffers()
+    offsets = np.frombuffer(offsets_buf, dtype=np.int64)[values.offset : values.offset + n + 1]
+    data = np.frombuffer(data_buf, dtype=np.uint8) if data_buf is not None else np.zeros(0, dtype=np.uint8)
+    starts = offsets[:-1].astype(np.int64)
+    lengths = (offsets[1:] - offsets[:-1]).astype(np.int64)
+    digests = md4_digests(data, starts, lengths)
+    text = _HEX[digests].reshape(n, 32)
+    out_offsets = np.arange(0, 32 * n + 1, 32, dtype=np.int32)
+    hexed = pa.StringArray.from_buffers(n, pa.py_buffer(out_offsets.tobytes()), pa.py_buffer(text.tobytes()))
+    if values.null_count:
+        hexed = pc.if_else(values.is_null(), pa.scalar(None, pa.string()), hexed)
+    return hexed
+
+
 def md4_hex_series(values: pd.Series) -> pd.Series:
     """MD4 of the UTF-8 bytes of each string; NULL stays NULL."""
-    mask = values.notna().to_numpy()
-    result = np.full(len(values), None, dtype=object)
-    if mask.any():
-        encoded = [s.encode("utf-8") for s in values[mask]]
-        result[mask] = md4_hex_bytes(encoded)
-    return pd.Series(result, index=values.index, dtype=object)
+    result = md4_hex_arrow(pa.array(values, type=pa.string(), from_pandas=True))
+    return pd.Series(result.to_pandas(), index=values.index, dtype=object)
 
 
-@F.pandas_udf(T.StringType())
-def _md4_udf(values: pd.Series) -> pd.Series:
-    return md4_hex_series(values)
+@F.arrow_udf(T.StringType())
+def _md4_udf(values: pa.Array) -> pa.Array:
+    return md4_hex_arrow(values)
 
 
 def md4_hex(col: Column | str) -> Column:

@@ -95,15 +95,19 @@ def infer_claim_frame(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return values.select(*cols)
 
 
-def read_feed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_feed_files(spark: SparkSession, paths: str | Sequence[str], modified_after: str | None = None) -> DataFrame:
     """Delivered files as a line table (FILE_NAME, MODIFIED_AT, LINE_NO, LINE), like ``feed_lines``.
 
     Each file is read whole by one task (delivery files are bounded daily
     exports) and split on line feeds, so a CRLF line keeps its carriage return
     and line numbers are exact; the decoders of ``conformer.sources.feeds``
-    then apply unchanged.
+    then apply unchanged.  ``modified_after`` (``yyyy-MM-ddTHH:mm:ss``, in the
+    session time zone) skips files not changed since, at file listing.
     """
-    files = spark.read.text(paths, wholetext=True).select(
+    reader = spark.read
+    if modified_after:
+        reader = reader.option("modifiedAfter", modified_after)
+    files = reader.text(paths, wholetext=True).select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("FILE_NAME"),
         F.col("_metadata.file_modification_time").alias("MODIFIED_AT"),
         F.col("value"),

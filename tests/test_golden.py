@@ -107,3 +107,23 @@ def test_default_layout_gives_four_partitions_and_reads_back_exactly(spark, scra
     back = read_transactions(spark, path)
     assert back.schema == TRANSACTION_SCHEMA
     assert sorted(tuple(r) for r in back.collect()) == _expected()
+
+
+def test_declared_schema_reader_keeps_bad_lines_as_corrupt_records(spark, scratch):
+    from conformer.sources.csv_files import read_csv_typed
+
+    path = os.path.join(scratch, "claim_typed.csv")
+    # The last line is corrupted on purpose for the test: a text contract id.
+    with open(path, "wb") as fh:
+        fh.write("\r\n".join(CLAIM_LINES + ["Claim_SR_Europa_3,CL_9,Contract_SR_Europa_3,abc,1,01.01.2021,1,x"]).encode())
+    df = read_csv_typed(spark, path).cache()
+    assert df.count() == 8
+    bad = df.where(F.col("_corrupt_record").isNotNull()).collect()
+    assert len(bad) == 1 and bad[0]._corrupt_record.startswith("Claim_SR_Europa_3,CL_9")
+
+
+def test_changed_files_are_skipped_at_listing(spark, scratch):
+    claim_path, contract_path = _write_sample(scratch)
+    os.utime(claim_path, (0, 0))  # an old modification time for the claim file
+    lines = read_feed_files(spark, scratch, modified_after="2000-01-01T00:00:00")
+    assert {r.FILE_NAME for r in lines.select("FILE_NAME").distinct().collect()} == {"contract_sample.csv"}

@@ -1,6 +1,6 @@
 """Requesting digests from the lookup service, distributed and bounded.
 
-The original load sent one blocking GET per claim row on every evaluation.
+Asking the service once per claim row, on every evaluation, does not scale.
 Here the ids still needing a digest (see ``pending_lookups``) are
 de-duplicated, spread over ``partitions`` tasks, and each task sends its ids
 through one ``transport`` with a timeout and a bounded number of retries for

@@ -1,4 +1,4 @@
-"""CSV feeds read the way the original notebook read them: header plus inferred types.
+"""CSV feed files read with a header and inferred types, or under a declared schema.
 
 ``read_csv_inferred`` reads real files with Spark's CSV source
 (``header`` and ``inferSchema``), dropping a byte-order mark from the first

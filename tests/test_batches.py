@@ -17,6 +17,7 @@ D = dt.datetime
 
 
 def _claims(spark):
+    # Made-up claims for the test: copies, a correction, late and never-matched contracts.
     rows = [
         ("S", "CL_1", "C", 1, 1, "01.01.2021", 10.0, "01.01.2021 10:00", "f1", D(2021, 3, 1, 8)),
         ("S", "CL_1", "C", 1, 1, "01.01.2021", 10.0, "01.01.2021 10:00", "f1", D(2021, 3, 1, 8)),  # exact copy

@@ -43,6 +43,7 @@ CONTRACT_HEADER = '﻿"SOURCE_SYSTEM,CONTRACT_ID,""CONTRACT_TYPE"",INSURED_PERIO
 
 
 def test_claim_lines_are_typed_or_corrupt(spark):
+    # Made-up lines for the test, several deliberately malformed.
     lines = _lines(spark, [("claim_a.csv", [
         CLAIM_HEADER,
         "S,CL_1,C,12,1,01.01.2020,1874.5,01.01.2020 10:00\r",
@@ -66,6 +67,7 @@ def test_claim_lines_are_typed_or_corrupt(spark):
 
 
 def test_contract_lines_decode_both_layers(spark):
+    # Made-up lines for the test: wrapped, empty type, single-encoded, bad id, cut short.
     lines = _lines(spark, [("contract_a.csv", [
         CONTRACT_HEADER,
         '"Contract_SR_Alpina_2,201234567,""Direct"",01.03.2020,01.03.2030,05.02.2020 08:30"\r',

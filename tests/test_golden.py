@@ -1,4 +1,4 @@
-"""The original sample: seven claims and five contracts give six known transactions.
+"""The sample feeds: seven claims and five contracts give six known transactions.
 
 The sample files are rebuilt here byte for byte in layout: UTF-8 with a
 byte-order mark, CRLF line ends, no final line end, and a contract file whose
@@ -81,7 +81,7 @@ def test_sample_files_give_the_six_golden_transactions(spark, scratch):
     assert sorted(tuple(r) for r in tx.collect()) == _expected()
 
 
-def test_inferred_reader_reads_the_sample_like_the_original(spark, scratch):
+def test_inferred_reader_reads_the_sample_with_its_header(spark, scratch):
     claim_path, _ = _write_sample(scratch)
     df = read_csv_inferred(spark, claim_path)
     assert df.columns == CLAIM_SCHEMA.fieldNames()

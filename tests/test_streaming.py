@@ -14,6 +14,7 @@ from conformer.streaming import ingest
 
 
 def _claims(spark, first, last):
+    # Made-up claims for the test, every fifth without a contract id.
     rows = [("S", f"CL_{i}", "C", i % 4 if i % 5 else None, i % 3, "01.01.2021", float(i), "01.01.2021 10:00",
              f"f{i % 3}", dt.datetime(2021, 1, 1) + dt.timedelta(hours=i)) for i in range(first, last)]
     return spark.createDataFrame(rows, CLAIM_RECORD_SCHEMA)

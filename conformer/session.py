@@ -2,8 +2,9 @@
 
 Jobs that must cut lineage or keep state (stream checkpoints, staged tables)
 write under the folder the cluster names in ``spark.checkpoint.dir``, which
-every executor can reach.  Only when no such folder is configured (a local
-session, as in tests) is a private temporary folder created and registered.
+every executor can reach.  Only when no such folder is configured and the
+session is local (as in tests) is a private temporary folder created and
+registered; a cluster session without one is refused.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ def work_root(spark: SparkSession) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        # A single-machine session may keep its work in a private temporary folder.
         root = tempfile.mkdtemp(prefix="conformer-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

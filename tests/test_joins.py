@@ -77,3 +77,16 @@ def test_salted_plan_spreads_the_hot_key(spark, frames):
     plan = joins.keep_known_contracts(claims, contracts, broadcast_rows=0, hot_key_rows=5, salt_buckets=4)
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "__salt" in text
+
+
+def test_salted_path_on_the_feed_tables_equals_the_broadcast_path(spark, sf01):
+    from conformer.sources.tables import read_claims, read_contracts
+
+    claims, contracts = read_claims(spark, sf01), read_contracts(spark, sf01)
+    salted = dict(broadcast_rows=0, hot_key_rows=1000, salt_buckets=8)
+    # The fleet contract carries about a tenth of the claims, so it is salted here.
+    assert joins.hot_keys(claims, ["CONTRAT_ID"], 1000).count() >= 1
+    for how in ("left_semi", "left_anti"):
+        a = joins.exists_join(claims, contracts, joins.CONTRACT_ID_PAIRS, how)
+        b = joins.exists_join(claims, contracts, joins.CONTRACT_ID_PAIRS, how, **salted)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0 and a.count() == b.count()

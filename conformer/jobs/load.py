@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from conformer.functions import mapping as M
 from conformer.jobs import DEFAULT_AS_OF
 from conformer.operators import joins
-from conformer.plans.transactions import build_transactions
+from conformer.plans.transactions import build_transactions, write_load
 from conformer.session import new_work_dir
-from conformer.sources.tables import read_claims, read_contracts, write_transactions
+from conformer.sources.tables import read_claims, read_contracts
 
 
 def claims_to_transactions(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
@@ -23,7 +23,7 @@ def claims_to_transactions(spark: SparkSession, folder: str, as_of: str = DEFAUL
     claims, contracts = read_claims(spark, folder), read_contracts(spark, folder)
     df = build_transactions(claims, contracts, as_of)
     path = path or new_work_dir(spark, "transactions")
-    write_transactions(df, path)
+    write_load(df, claims, path)
     return df
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from conformer.functions import mapping as M
 from conformer.operators.conform import conform_schema, enforce_not_null
-from conformer.operators.joins import keep_known_contracts
+from conformer.operators.joins import hot_keys, keep_known_contracts
 from conformer.schemas import DEFAULT_PARTITIONS, TRANSACTION_SCHEMA
+from conformer.session import DEFAULT_HOT_KEY_ROWS
 
 
 def transaction_columns(as_of=None, key_algorithm: str = "md4", nse_id: Column | None = None) -> list[Column]:
@@ -60,11 +61,31 @@ def build_transactions(claims: DataFrame, contracts: DataFrame, as_of=None, key_
     return map_claims(kept, as_of, key_algorithm)
 
 
+def hot_partition_values(claims: DataFrame, hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Default-layout partition values (label, contract id) of contracts with at least ``hot_rows`` claims.
+
+    Found from the claims' contract id column alone (a pruned scan and a
+    map-side count), before any key is hashed; at most rows / ``hot_rows`` values.
+    """
+    hot = hot_keys(claims, ["CONTRAT_ID"], hot_rows)
+    return hot.select(
+        M.source_system_label().alias("CONTRACT_SOURCE_SYSTEM"),
+        M.contract_source_system_id("CONTRAT_ID").alias("CONTRACT_SOURCE_SYSTEM_ID"),
+    )
+
+
+def write_load(df: DataFrame, claims: DataFrame, path: str, partitions: Sequence[str] = tuple(DEFAULT_PARTITIONS),
+               mode: str = "overwrite", fmt: str = "parquet") -> str:
+    """Write load output; with the default layout, contracts carrying many claims are salted."""
+    from conformer.sources.tables import write_transactions
+
+    hot = hot_partition_values(claims) if list(partitions) == list(DEFAULT_PARTITIONS) else None
+    return write_transactions(df, path, partitions=partitions, mode=mode, fmt=fmt, hot_values=hot)
+
+
 def load_transactions(claims: DataFrame, contracts: DataFrame, path: str, as_of=None,
                       partitions: Sequence[str] = tuple(DEFAULT_PARTITIONS), fmt: str = "parquet",
                       key_algorithm: str = "md4") -> str:
     """Build the transactions and overwrite the partitioned table at ``path``; returns a message."""
-    from conformer.sources.tables import write_transactions
-
     df = build_transactions(claims, contracts, as_of, key_algorithm)
-    return write_transactions(df, path, partitions=partitions, mode="overwrite", fmt=fmt)
+    return write_load(df, claims, path, partitions=partitions, mode="overwrite", fmt=fmt)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conformer.operators.conform import conform_schema, enforce_not_null, require_schema
+from conformer.session import DEFAULT_BROADCAST_ROWS, DEFAULT_SALT_BUCKETS
 from conformer.schemas import (
     CLAIM_RECORD_SCHEMA,
     CONTRACT_RECORD_SCHEMA,
@@ -64,25 +65,42 @@ def read_lookup_replies(spark: SparkSession, folder: str) -> DataFrame:
 def write_transactions(df: DataFrame, path: str, partitions: Sequence[str] = tuple(DEFAULT_PARTITIONS),
                        mode: str = "overwrite", fmt: str = "parquet",
                        schema: T.StructType = TRANSACTION_SCHEMA, write_tasks: int | None = None,
+                       hot_values: DataFrame | None = None, salt_buckets: int = DEFAULT_SALT_BUCKETS,
                        max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> str:
     """Write a transactions frame as a partitioned table; returns a message naming the path.
 
     The frame must match ``schema`` exactly (names, order, types, nullability,
-    metadata); otherwise nothing is written.  Rows are clustered on the
-    partition columns with a ``rebalance`` hint: adaptive execution sizes the
-    write tasks from the actual data and splits a partition value holding a
-    large share of the rows over several tasks and files, so each directory
-    gets few files and no task writes a whole hot value.  ``write_tasks``
-    instead fixes the number of tasks (plain hash partitioning, no splitting).
+    metadata); otherwise nothing is written.  How rows reach the write tasks:
+
+    * with ``hot_values`` (partition-value combinations known to hold many
+      rows, found cheaply from the input before mapping) or ``write_tasks``,
+      rows are hash-partitioned into ``write_tasks`` tasks (default: the larger
+      of the shuffle partitions and four tasks per core) on the partition
+      columns plus a salt that is non-zero only for hot values, so a hot
+      directory is written by up to ``salt_buckets`` tasks and every other
+      directory by exactly one;
+    * otherwise a ``rebalance`` hint lets adaptive execution size the tasks and
+      split skewed partition values (it merges tasks on small inputs).
+
     Files are cut at ``max_records_per_file`` rows.
     """
     require_schema(df, schema)
     writer_df = df
-    if partitions:
-        if write_tasks:
-            writer_df = df.repartition(write_tasks, *partitions)
-        else:
-            writer_df = df.hint("rebalance", *partitions)
+    if partitions and (write_tasks or hot_values is not None):
+        spark = df.sparkSession
+        tasks = write_tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                   4 * spark.sparkContext.defaultParallelism)
+        salt = F.lit(0)
+        if hot_values is not None:
+            flagged = hot_values.select(*partitions).distinct().withColumn("__hot_value", F.lit(True))
+            if flagged.count() > DEFAULT_BROADCAST_ROWS:
+                raise ValueError("too many hot partition values to broadcast")
+            writer_df = df.join(F.broadcast(flagged), on=list(partitions), how="left")
+            row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+            salt = F.when(F.col("__hot_value"), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0))
+        writer_df = writer_df.repartition(tasks, *[F.col(c) for c in partitions], salt).select(*df.columns)
+    elif partitions:
+        writer_df = df.hint("rebalance", *partitions)
     writer = writer_df.write.format(fmt).mode(mode).option("maxRecordsPerFile", max_records_per_file)
     if partitions:
         writer = writer.partitionBy(*partitions)

@@ -50,3 +50,29 @@ def test_csv_lines_layout(spark):
     assert lines[True].split(",")[0] == "CONTRACT_SOURCE_SYSTEM" and len(lines[True].split(",")) == 10
     assert lines[False] == ('Europe 3,10,,Private,"odd, ""quoted""",0.00000,2021-01-01,'
                             '2022-01-17T14:45:00.000+0000,2023-04-15T00:14:37.157+0000,k1')
+
+
+def test_hot_partition_values_are_spread_over_several_files(spark, scratch):
+    import os
+
+    from conformer.plans.transactions import hot_partition_values, write_load
+    from conformer.schemas import CLAIM_SCHEMA
+
+    keys = [f"k{i}" for i in range(60)]
+    tx = _tx(spark, keys).withColumn(
+        "CONTRACT_SOURCE_SYSTEM_ID", F.when(F.col("SOURCE_SYSTEM_ID") < 50, F.lit(7)).otherwise(F.col("CONTRACT_SOURCE_SYSTEM_ID")))
+    tx = enforce_not_null(conform_schema(tx))
+    # Made-up claims for the test: fifty on contract 7, one on each other contract.
+    claims = spark.createDataFrame([("S", k, "C", 7 if i < 50 else 10 + i, 1, None, None, None) for i, k in enumerate(keys)],
+                                   CLAIM_SCHEMA)
+    assert [tuple(r) for r in hot_partition_values(claims, hot_rows=20).collect()] == [("Europe 3", 7)]
+    from conformer.sources.tables import write_transactions
+
+    path = f"{scratch}/t"
+    write_transactions(tx, path, hot_values=hot_partition_values(claims, hot_rows=20), salt_buckets=4, write_tasks=16)
+    hot_dir = os.path.join(path, "CONTRACT_SOURCE_SYSTEM=Europe 3", "CONTRACT_SOURCE_SYSTEM_ID=7")
+    assert len([f for f in os.listdir(hot_dir) if f.endswith(".parquet")]) > 1
+    other = os.path.join(path, "CONTRACT_SOURCE_SYSTEM=Europe 3", "CONTRACT_SOURCE_SYSTEM_ID=65")
+    assert len([f for f in os.listdir(other) if f.endswith(".parquet")]) == 1
+    assert Counter(map(tuple, read_transactions(spark, path).collect())) == Counter(map(tuple, tx.collect()))
+    assert "Successfully" in write_load(tx, claims, f"{scratch}/u")

@@ -70,37 +70,38 @@ def write_transactions(df: DataFrame, path: str, partitions: Sequence[str] = tup
     """Write a transactions frame as a partitioned table; returns a message naming the path.
 
     The frame must match ``schema`` exactly (names, order, types, nullability,
-    metadata); otherwise nothing is written.  How rows reach the write tasks:
-
-    * with ``hot_values`` (partition-value combinations known to hold many
-      rows, found cheaply from the input before mapping) or ``write_tasks``,
-      rows are hash-partitioned into ``write_tasks`` tasks (default: the larger
-      of the shuffle partitions and four tasks per core) on the partition
-      columns plus a salt that is non-zero only for hot values, so a hot
-      directory is written by up to ``salt_buckets`` tasks and every other
-      directory by exactly one;
-    * otherwise a ``rebalance`` hint lets adaptive execution size the tasks and
-      split skewed partition values (it merges tasks on small inputs).
+    metadata); otherwise nothing is written.  Rows reach the write tasks
+    through a shuffle on the partition columns plus a salt column that is
+    non-zero only for ``hot_values`` (partition-value combinations known to
+    hold many rows, found cheaply from the input before mapping), so a hot
+    directory is written by up to ``salt_buckets`` tasks and every other
+    directory by one:
+
+    * by default the shuffle is a ``rebalance`` hint, so adaptive execution
+      sizes the write tasks from the data and still splits any remaining skew
+      (on small inputs it merges them into few tasks);
+    * ``write_tasks`` fixes the number of tasks instead (hash partitioning).
 
     Files are cut at ``max_records_per_file`` rows.
     """
     require_schema(df, schema)
     writer_df = df
-    if partitions and (write_tasks or hot_values is not None):
-        spark = df.sparkSession
-        tasks = write_tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                   4 * spark.sparkContext.defaultParallelism)
+    if partitions:
+        salted = df
         salt = F.lit(0)
         if hot_values is not None:
             flagged = hot_values.select(*partitions).distinct().withColumn("__hot_value", F.lit(True))
             if flagged.count() > DEFAULT_BROADCAST_ROWS:
                 raise ValueError("too many hot partition values to broadcast")
-            writer_df = df.join(F.broadcast(flagged), on=list(partitions), how="left")
+            salted = df.join(F.broadcast(flagged), on=list(partitions), how="left")
             row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
             salt = F.when(F.col("__hot_value"), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0))
-        writer_df = writer_df.repartition(tasks, *[F.col(c) for c in partitions], salt).select(*df.columns)
-    elif partitions:
-        writer_df = df.hint("rebalance", *partitions)
+        salted = salted.withColumn("__salt", salt)
+        if write_tasks:
+            shuffled = salted.repartition(write_tasks, *[F.col(c) for c in partitions], F.col("__salt"))
+        else:
+            shuffled = salted.hint("rebalance", *partitions, "__salt")
+        writer_df = shuffled.select(*df.columns)
     writer = writer_df.write.format(fmt).mode(mode).option("maxRecordsPerFile", max_records_per_file)
     if partitions:
         writer = writer.partitionBy(*partitions)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conformer.llm import bpe, exact_copies, fingerprints, licenses, ngram_join, packing, quality, sharding, toxicity
+from conformer.llm import bpe, exact_copies, fingerprints, licenses, line_dedup, ngram_join, packing, quality, sharding, toxicity
 from conformer.llm.storage import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -71,3 +71,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share at least 85% of their four-word sequences."""
     return ngram_join.near_duplicates(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove near-identical lines from all documents, keeping the first of each group."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)

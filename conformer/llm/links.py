@@ -39,16 +39,21 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
-def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                compare_rest: Callable[[DataFrame], DataFrame] | None = None, rounds: int = 2) -> DataFrame:
     """(node, root) of the groups that verified links form among ``members`` (key, node).
 
-    ``verify`` gets pairs (a, b) and returns those that are linked.  Items without a link
-    have no row.
+    ``verify`` gets pairs (a, b) and returns those that are linked.  ``compare_rest``, where
+    given, takes over after ``rounds``: it gets the members of the keys that are still open
+    and returns all links among them.  Items without a link have no row.
     """
     members = stored(members.select("key", "node", F.col("node").alias("root")), "group-members")
     found = []
     centres = 1
     while not members.isEmpty():
+        if compare_rest and centres == 1 << rounds:
+            found.append(stored(compare_rest(members), "group-links"))
+            break
         part = F.pmod(F.xxhash64("node", F.lit(centres)), F.lit(centres))
         first = F.min(F.struct("node", "root"))
         chosen = stored(members.groupBy("key", part.alias("part")).agg(first.alias("centre")).select("key", "centre"), "group-centres")
@@ -56,12 +61,14 @@ def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
             members.join(chosen, "key").where("root <> centre.root")
             .select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
         )
-        found.append(stored(verify(pairs), "group-links"))
-        roots = connected(_by_root(found[-1], members))
+        links = stored(verify(pairs), "group-links")
+        # The centres have met every other member, so only the others may have more to compare.
         rest = members.join(chosen.select("key", F.col("centre.node").alias("node")), ["key", "node"], "left_anti")
-        rest = _moved(rest, roots)
+        if not links.isEmpty():
+            found.append(links)
+            rest = _moved(rest, connected(_by_root(links, members)))
         # A key is settled when all its members are in one part.
-        open_ = _moved(members, roots).groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        open_ = rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         members = stored(rest.join(open_.select("key"), "key", "left_semi"), "group-members")
         centres *= 2
     if not found:

@@ -13,16 +13,19 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from conformer.llm.links import link_groups
+from conformer.llm.links import connected, link_groups
 from conformer.llm.storage import stored
 from conformer.llm.text_hash import mix, shingle_hashes, text_bytes, word_hashes
 from conformer.session import DEFAULT_BROADCAST_ROWS
 
 BAND_GROWTH = 1.25
+#: Sets and bytes of sets that one task compares with as many others.
+BLOCK_SETS, BLOCK_BYTES = 700, 8 << 20
 
 
 def ngram_set(data: np.ndarray, words: int) -> np.ndarray:
@@ -126,6 +129,54 @@ def _similar(percent: int):
     return similar
 
 
+def _parts_of(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links (a, b) that hold the similar sets of ``rows`` together, at most one for each set."""
+    grams = [np.frombuffer(g, dtype=np.uint64) for g in rows["grams"]]
+    sizes = np.array([len(g) for g in grams])
+    owner = np.repeat(np.arange(len(grams)), sizes)
+    _, gram, times = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(times > 1)
+    place = np.full(len(times), -1)
+    place[shared] = np.arange(len(shared))
+    owner, gram = owner[place[gram] >= 0], place[gram][place[gram] >= 0]
+    order = np.argsort(gram, kind="stable")
+    owner, gram = owner[order], gram[order]
+    common = np.zeros((len(grams), len(grams)), dtype=np.float32)
+    for first in range(0, len(shared), 4096):  # which set has which n-gram, a slice at a time
+        part = slice(*np.searchsorted(gram, (first, first + 4096)))
+        has = np.zeros((len(grams), 4096), dtype=np.float32)
+        has[owner[part], gram[part] - first] = 1
+        common += has @ has.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(linked, True)
+    label, before = np.arange(len(grams)), None
+    while before is None or (label != before).any():
+        before = label
+        label = np.where(linked, label, len(grams)).min(axis=1)
+    node = rows["node"].to_numpy()
+    tied = label != np.arange(len(grams))
+    return pd.DataFrame({"a": node[tied], "b": node[label[tied]]})
+
+
+def _compare_families(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links among sets that share blocks through others, though most are not similar.
+
+    Versions of one text may all share blocks and yet differ too much.  Each such family is
+    cut into blocks of bounded size, and every two blocks are compared within a task.
+    """
+    first = members.groupBy("key").agg(F.min("node").alias("b"))
+    families = connected(members.join(first, "key").select(F.col("node").alias("a"), "b"))
+    named = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
+    rows = stored(named.join(sets, "node"), "set-families")
+    blocks = rows.groupBy("root").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum(F.octet_length("grams")) / BLOCK_BYTES)).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    dealt = rows.join(blocks, "root").select("root", "node", "grams", own.alias("own"), other.alias("other"))
+    dealt = dealt.select("root", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "node", "grams")
+    return dealt.groupBy("root", "one", "two").applyInPandas(lambda rows: _parts_of(rows, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row for each document with the group of near duplicates that it belongs to.
 
@@ -155,7 +206,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         one, other = (sets.select(F.col("node").alias(n), F.col("grams").alias(f"grams_{n}")) for n in ("a", "b"))
         return pairs.join(one, "a").join(other, "b").where(similar("grams_a", "grams_b")).select("a", "b")
 
-    roots = link_groups(members, verify)
+    roots = link_groups(members, verify, lambda rest: _compare_families(rest, sets, percent))
     parts = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = parts.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     by_node = parts.join(named, "root").select("node", "component_id")

@@ -3,7 +3,7 @@
 A line's SimHash is a majority vote, bit by bit, over the hashes of words of the line.
 The words are picked the same way in every line: the first and the last in alphabetical
 order, which give one SimHash each, so an edit elsewhere changes neither.  Lines with
-SimHashes at most one bit apart share one of two 32-bit blocks; they are joined on these
+SimHashes at most one bit apart share one of two 30-bit blocks; they are joined on these
 and verified by edit distance.  All of it runs as DataFrame functions.
 """
 
@@ -17,25 +17,23 @@ from conformer.llm.storage import stored
 
 LEAST_WORDS = 5
 SIMILARITY = 0.8
-#: Words that vote for each SimHash: at most 15, and odd, so votes are rarely tied.
-VOTERS = 11
+#: Words that vote for each SimHash: an odd number, so votes are rarely tied, that fits a counter.
+VOTERS = 7
 #: Dropped lines up to which their list is sent to every task.
 BROADCAST_LINES = 500_000
-_ONES = 0x0101010101010101
+_ONES = 0x0111111111111111
 
 
-def _simhash(hashes: list[Column]) -> Column:
-    """Majority of each of the 64 bits; NULL hashes do not vote.
+def _simhash(hashes: list[Column], voters: Column) -> Column:
+    """Majority of each of 60 bits over ``voters`` hashes, the others being 0.
 
-    Eight counters of eight bits ride in each of eight sums.
+    Fifteen counters of four bits ride in each of four sums.
     """
-    voters = sum((h.isNotNull().cast("long") for h in hashes), F.lit(0).cast("long"))
-    lift = (F.lit(15) - F.floor(voters / 2)) * F.lit(_ONES)  # a majority carries into a counter's fifth bit
+    lift = (F.lit(7) - F.shiftright(voters, 1)).cast("long") * F.lit(_ONES)  # a majority carries into a counter's top bit
     found = F.lit(0).cast("long")
-    for k in range(8):
-        votes = sum((F.coalesce(F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_ONES)), F.lit(0)) for h in hashes), lift)
-        bits = F.shiftrightunsigned(votes, 4).bitwiseAND(F.lit(_ONES))
-        found = found.bitwiseOR(F.shiftleft(bits, k))
+    for k in range(4):
+        votes = sum((F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_ONES)) for h in hashes), lift)
+        found = found.bitwiseOR(F.shiftleft(F.shiftrightunsigned(votes, 3).bitwiseAND(F.lit(_ONES)), k))
     return found
 
 
@@ -47,37 +45,45 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("node", F.xxhash64("line"))
 
 
+def _spelling(words: str) -> Column:
+    """A text with one character for each word, so that its edit distance counts words."""
+    code = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD800))), 4, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no) of every line to drop, as another of its group stands earlier.
 
     Lines are compared in lower case and without outer blanks.  Candidates are linked when
-    their edit distance is at most a fifth of the longer one's length; groups are
+    at most a fifth of the longer one's words must be edited to get the other; groups are
     what links connect, and the occurrence with the smallest doc_id and line number stays.
     Lines of fewer than five words are left alone.
     """
     lines = _lines(docs)
-    words = F.sort_array(F.array_distinct("words"))
-    both = lines.select("doc_id", "line_no", "node", words.alias("first"), F.reverse(words).alias("last"))
-    voters = [F.xxhash64(F.get(side, F.lit(k))).alias(f"{side}{k}") for side in ("first", "last") for k in range(VOTERS)]
-    present = [F.when(F.size(side) > k, F.col(f"{side}{k}")).alias(f"{side}{k}") for side in ("first", "last") for k in range(VOTERS)]
-    hashed = both.select("doc_id", "line_no", "node", "first", "last", *voters).select("doc_id", "line_no", "node", *present)
+    ordered = lines.select("doc_id", "line_no", "node", F.sort_array(F.array_distinct("words")).alias("words"))
+    voters = F.least(F.size("words"), F.lit(VOTERS))
+    places = {f"first{k}": k + 1 for k in range(VOTERS)} | {f"last{k}": -k - 1 for k in range(VOTERS)}
+    hashed = ordered.select("doc_id", "line_no", "node", voters.alias("voters"), *[
+        F.when(F.size("words") >= abs(at), F.xxhash64(F.try_element_at("words", F.lit(at)))).otherwise(0).alias(name)
+        for name, at in places.items()])
     signed = hashed.select("doc_id", "line_no", "node", *[
-        _simhash([F.col(f"{side}{k}") for k in range(VOTERS)]).alias(side) for side in ("first", "last")])
+        _simhash([F.col(f"{side}{k}") for k in range(VOTERS)], F.col("voters")).alias(side) for side in ("first", "last")])
     occurrences = stored(signed, "line-simhashes")
 
     place = F.struct("doc_id", "line_no")
     nodes = stored(occurrences.groupBy("node").agg(F.min(place).alias("place"), F.count("*").alias("times"),
                                                    F.first("first").alias("first"), F.first("last").alias("last")), "distinct-lines")
-    low = 0xFFFFFFFF
+    low = (1 << 30) - 1
     blocks = [F.xxhash64(F.lit(k), half) for k, half in enumerate(
-        half for side in ("first", "last") for half in (F.col(side).bitwiseAND(F.lit(low)), F.shiftrightunsigned(side, 32)))]
+        half for side in ("first", "last") for half in (F.col(side).bitwiseAND(F.lit(low)), F.shiftrightunsigned(side, 30)))]
     key = Window.partitionBy("key")
     members = stored(
         nodes.select("node", F.explode(F.array(*blocks)).alias("key"))
         .withColumn("least", F.min("node").over(key)).withColumn("most", F.max("node").over(key))
         .where("least < most").select("key", "node"), "line-matches")
     wanted = members.select("node").distinct()
-    texts = stored(_lines(docs).select("node", "line").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "line-texts")
+    texts = stored(_lines(docs).select("node", "words").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+                   .select("node", _spelling("words").alias("line")), "line-texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
         one, other = (texts.select(F.col("node").alias(n), F.col("line").alias(f"line_{n}")) for n in ("a", "b"))

@@ -27,13 +27,13 @@ SOURCE_ID_PREFIX_PATTERN = "[A-Z]+_"
 SOURCE_ID_LENGTH = 10
 # Text layouts of the feeds: day.month.year, and day.month.year hour:minute (UTC).
 DATE_FORMAT = "dd.MM.yyyy"
-DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
 TIMESTAMP_FORMAT = "dd.MM.yyyy HH:mm"
-TIMESTAMP_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 # Fixed-point type of CONFORMED_VALUE.
 CONFORMED_VALUE_TYPE = "decimal(16,5)"
 # An optionally signed decimal integer, blanks allowed around it.
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -10,8 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
-# BATCH_ID layout: the batch run time in UTC, to the millisecond, as 17 digits.
-BATCH_ID_FORMAT = "yyyyMMddHHmmssSSS"
 
 
 def _c(col: Column | str) -> Column:
@@ -28,11 +26,24 @@ def next_utc_midnight(ts: Column | str) -> Column:
     return F.timestamp_micros((utc_day(ts) + 1) * F.lit(MICROS_PER_DAY))
 
 
-def utc_text(ts: Column | str, fmt: str) -> Column:
-    """The instant formatted on the UTC clock."""
-    return F.date_format(F.to_utc_timestamp(_c(ts), F.current_timezone()), fmt)
+def _clock(ts: Column | str) -> list[Column]:
+    """UTC date (yyyy-MM-dd), hour, minute, second and millisecond as text.
+
+    Counted from epoch microseconds: formatting a timestamp would go through the session
+    time zone, which has no text for the hour that a clock change skips.
+    """
+    millis = F.floor(F.pmod(F.unix_micros(_c(ts)), F.lit(MICROS_PER_DAY)) / 1000)
+    parts = [(3_600_000, 24, 2), (60_000, 60, 2), (1000, 60, 2), (1, 1000, 3)]
+    day = F.date_from_unix_date(utc_day(ts).cast("int")).cast("string")
+    return [day, *[F.lpad((F.floor(millis / unit) % size).cast("string"), width, "0") for unit, size, width in parts]]
+
+
+def utc_iso(ts: Column | str) -> Column:
+    """The instant in UTC as yyyy-MM-ddTHH:mm:ss.SSS+0000."""
+    day, hour, minute, second, milli = _clock(ts)
+    return F.concat(day, F.lit("T"), hour, F.lit(":"), minute, F.lit(":"), second, F.lit("."), milli, F.lit("+0000"))
 
 
 def batch_id(run_time: Column | str) -> Column:
     """BATCH_ID of a run: its time in UTC as yyyyMMddHHmmssSSS; string order is run order."""
-    return utc_text(run_time, BATCH_ID_FORMAT)
+    return F.translate(F.concat(*_clock(run_time)), "-", "")

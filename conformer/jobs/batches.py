@@ -42,8 +42,11 @@ def transaction_trace(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_as_of_batch(spark: SparkSession, folder: str, as_of_batch: str = DEFAULT_AS_OF_BATCH,
                         path: str | None = None) -> DataFrame:
-    """The history table as it stood right after batch ``as_of_batch`` was loaded."""
-    history = write_batch_history(spark, folder, path)
+    """The history table as it stood right after batch ``as_of_batch`` was loaded.
+
+    ``path`` names an existing history table, which is only read; without it one is loaded first.
+    """
+    history = batches.read_history(spark, path) if path else write_batch_history(spark, folder)
     return batches.history_as_of(history, as_of_batch)
 
 

@@ -10,21 +10,26 @@ from conformer.jobs import DEFAULT_AS_OF
 from conformer.operators import joins
 from conformer.plans.transactions import build_transactions, write_load
 from conformer.session import new_work_dir
-from conformer.sources.tables import read_claims, read_contracts
+from conformer.sources.tables import read_claims, read_contracts, read_transactions
 
 
 def claims_to_transactions(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
                            path: str | None = None) -> DataFrame:
-    """Build the transactions and overwrite the partitioned table; returns the transactions.
-
-    The returned frame is the one written (same plan, same fixed ``as_of``);
-    ``table_read_back`` reads the stored table itself.
-    """
+    """Build the transactions, overwrite the partitioned table and return what it holds."""
     claims, contracts = read_claims(spark, folder), read_contracts(spark, folder)
     df = build_transactions(claims, contracts, as_of)
     path = path or new_work_dir(spark, "transactions")
     write_load(df, claims, path)
-    return df
+    return read_transactions(spark, path)
+
+
+def claims_to_transactions_coarse(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
+                                  path: str | None = None) -> DataFrame:
+    """The same load into one directory for each contract source system, which millions of contracts do not slow."""
+    claims, contracts = read_claims(spark, folder), read_contracts(spark, folder)
+    path = path or new_work_dir(spark, "transactions")
+    write_load(build_transactions(claims, contracts, as_of), claims, path, partitions=["CONTRACT_SOURCE_SYSTEM"])
+    return read_transactions(spark, path)
 
 
 def semi_join_contracts(spark: SparkSession, folder: str) -> DataFrame:

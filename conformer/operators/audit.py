@@ -8,6 +8,7 @@ driver.
 
 from __future__ import annotations
 
+from math import ceil
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -123,11 +124,11 @@ def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, lg_conf
     (``2**lg_config_k`` buckets, relative standard error about 0.8% at 14) and
     the sketches are merged, so the estimate is within 5% of the exact count
     with overwhelming probability.  Values are hashed by their text, so NaN is
-    one value.
+    one value; a prefix makes the sketch count '' too, which it would skip.
     """
     columns = list(columns or df.columns)
     sketches = df.agg(
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f"`{c}`").cast("string"), lg_config_k)).alias(f"__d{i}")
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(f"`{c}`").cast("string")), lg_config_k)).alias(f"__d{i}")
           for i, c in enumerate(columns)]
     )
     per_column = F.explode(
@@ -138,18 +139,19 @@ def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, lg_conf
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, report_share: float | None = None,
-                  tracked: int = 10000) -> DataFrame:
+                  tracked: int | None = None) -> DataFrame:
     """(value, APPROX_SHARE) of values holding at least ``min_share`` of all rows, in one pass.
 
     A frequent-items sketch (``approx_top_k``) with ``tracked`` counters is
     built per task and merged; its count error is at most about 3.5/tracked of
-    all rows (0.00035 for 10,000), so reporting at ``report_share`` (midway
+    all rows.  Unless given, ``tracked`` grows with 1/``min_share``, so that reporting at ``report_share`` (midway
     between ``min_share`` and 0.9 * ``min_share`` by default) finds every value
     at ``min_share`` and none below 0.9 * ``min_share``.  NULL values count in the
     denominator but are never reported.
     """
     report_share = report_share if report_share is not None else 0.95 * min_share
     k = int(2 / min_share) + 1
+    tracked = tracked or max(10_000, ceil(100 / min_share))
     sketch = df.agg(
         F.count(F.lit(1)).alias("__n"),
         F.expr(f"approx_top_k(`{column}`, {k}, {tracked})").alias("__top"),

@@ -62,7 +62,7 @@ def _null_guard(name: str) -> Column:
     return F.when(F.col(name).isNull(), F.raise_error(message).cast("boolean")).otherwise(F.col(_BARRIER) >= 0)
 
 
-def _non_null_literal(dtype: T.DataType) -> Column:
+def non_null_literal(dtype: T.DataType) -> Column:
     samples = {
         T.StringType: F.lit(""),
         T.LongType: F.lit(0).cast("bigint"),
@@ -94,7 +94,7 @@ def enforce_not_null(df: DataFrame, schema: T.StructType = TRANSACTION_SCHEMA,
         if not f.nullable:
             # coalesce with a typed literal is non-nullable; the guard above has
             # already failed the job before a NULL could reach the literal.
-            c = F.coalesce(c, _non_null_literal(f.dataType))
+            c = F.coalesce(c, non_null_literal(f.dataType))
         cols.append(c.alias(f.name, metadata=f.metadata))
     return checked.select(*cols, *[F.col(c) for c in keep])
 

@@ -38,6 +38,10 @@ _HOT = "__hot"
 _FOUND = "__found"
 
 
+# Hot keys that are broadcast to be salted, at most.
+MAX_HOT_KEYS = 10_000
+
+
 def _key(i: int) -> str:
     return f"__k{i}"
 
@@ -49,14 +53,14 @@ def _all_not_null(columns: Sequence[str]) -> Column:
     return cond
 
 
+def _key_counts(df: DataFrame, columns: Sequence[str], hot_key_rows: int) -> DataFrame:
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__rows"))
+    return counted.where((F.col("__rows") >= hot_key_rows) & _all_not_null(columns))
+
+
 def hot_keys(df: DataFrame, columns: Sequence[str], hot_key_rows: int) -> DataFrame:
     """Non-NULL values of ``columns`` held by at least ``hot_key_rows`` rows."""
-    return (
-        df.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .where((F.col("__rows") >= hot_key_rows) & _all_not_null(columns))
-        .select(*columns)
-    )
+    return _key_counts(df, columns, hot_key_rows).select(*columns)
 
 
 def _keyed(right: DataFrame, pairs: KeyPairs, values: Sequence[str]) -> DataFrame:
@@ -79,15 +83,15 @@ def _join_keyed(left: DataFrame, keyed: DataFrame, pairs: KeyPairs, values: Sequ
         joined = left.join(F.broadcast(keyed), _condition(left, keyed, pairs), how)
         return joined.select(*[left[c] for c in left.columns], *[keyed[v] for v in out_values])
     left_cols = [l for l, _ in pairs]
-    hot = hot_keys(left, left_cols, hot_key_rows)
+    hot = _key_counts(left, left_cols, hot_key_rows)
+    # Past the bound only the hottest keys are salted; the others still join correctly unsalted.
+    hot = hot.orderBy(F.desc("__rows")).limit(MAX_HOT_KEYS).select(*left_cols)
     n_hot = hot.count()
     if n_hot == 0:
         # Beyond the checked bound the right side is never broadcast: sort-merge, which spills.
         keyed = keyed.hint("merge")
         joined = left.join(keyed, _condition(left, keyed, pairs), how)
         return joined.select(*[left[c] for c in left.columns], *[keyed[v] for v in out_values])
-    if n_hot > max(broadcast_rows, 1):
-        raise RuntimeError(f"{n_hot} hot keys exceed the broadcast bound {broadcast_rows}")
     hot = hot.withColumn(_HOT, F.lit(True))
     # Left rows of hot keys get a salt from their content: deterministic, so a retried task agrees.
     tagged = left.join(F.broadcast(hot), on=left_cols, how="left")

@@ -15,6 +15,8 @@ Each load is written two ways that give the same table:
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,8 +85,14 @@ def write_history(rows: DataFrame, path: str) -> str:
 
 def run_batch(claims: DataFrame, contracts: DataFrame, path: str, day: str) -> str:
     """Load the single batch of claims that arrived on UTC ``day`` (yyyy-MM-dd); a rerun replaces it."""
-    day_no = F.datediff(F.lit(day).cast("date"), F.lit("1970-01-01").cast("date"))
-    return write_history(history_rows(claims.where(utc_day("ARRIVED_AT") == day_no), contracts), path)
+    day_no = (date.fromisoformat(day) - date(1970, 1, 1)).days
+    rows = history_rows(claims.where(utc_day("ARRIVED_AT") == day_no), contracts)
+    batch = f"{date.fromisoformat(day) + timedelta(days=1):%Y%m%d}000000000"
+    # The batch's own directory is replaced, also when a rerun has no rows.
+    columns = [c for c in HISTORY_SCHEMA.fieldNames() if c != "BATCH_ID"]
+    writer = rows.select(*columns).write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
+    writer.parquet(f"{path.rstrip('/')}/BATCH_ID={batch}")
+    return f"Successfully wrote batch {batch} to {path}"
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

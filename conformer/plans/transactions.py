@@ -76,11 +76,12 @@ def hot_partition_values(claims: DataFrame, hot_rows: int = DEFAULT_HOT_KEY_ROWS
 
 def write_load(df: DataFrame, claims: DataFrame, path: str, partitions: Sequence[str] = tuple(DEFAULT_PARTITIONS),
                mode: str = "overwrite", fmt: str = "parquet") -> str:
-    """Write load output; with the default layout, contracts carrying many claims are salted."""
+    """Write load output; with the default layout, contracts carrying many claims are salted; without the contract id, all rows are."""
     from conformer.sources.tables import write_transactions
 
     hot = hot_partition_values(claims) if list(partitions) == list(DEFAULT_PARTITIONS) else None
-    return write_transactions(df, path, partitions=partitions, mode=mode, fmt=fmt, hot_values=hot)
+    return write_transactions(df, path, partitions=partitions, mode=mode, fmt=fmt, hot_values=hot,
+                              spread_all="CONTRACT_SOURCE_SYSTEM_ID" not in partitions)
 
 
 def load_transactions(claims: DataFrame, contracts: DataFrame, path: str, as_of=None,

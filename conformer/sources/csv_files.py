@@ -25,8 +25,8 @@ from conformer.sources.feeds import CLAIM_FILE_PREFIX, data_lines, latest_lines
 # Inferred types from narrowest to widest; values of mixed kinds fall back to string.
 _INT, _BIGINT, _DOUBLE, _BOOLEAN, _STRING = 1, 2, 3, 4, 5
 _TYPE_NAMES = {_INT: "int", _BIGINT: "bigint", _DOUBLE: "double", _BOOLEAN: "boolean", _STRING: "string"}
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DOUBLE_TEXT = r"^\s*[+-]?(NaN|Infinity|Inf|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)\s*$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DOUBLE_TEXT = r"^\s*[+-]?(NaN|Infinity|Inf|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)\s*\z"
 
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

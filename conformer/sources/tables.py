@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conformer.operators.conform import conform_schema, enforce_not_null, require_schema
+from conformer.functions.timeutil import utc_iso
+from conformer.operators.conform import non_null_literal, require_schema
 from conformer.session import DEFAULT_BROADCAST_ROWS, DEFAULT_SALT_BUCKETS
 from conformer.schemas import (
     CLAIM_RECORD_SCHEMA,
@@ -28,6 +29,8 @@ from conformer.schemas import (
 
 # Rows per written file at most; larger partition directories get several files.
 DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
+# Stands for '' in the directory names of text partition columns.
+EMPTY_VALUE = "__EMPTY__"
 
 FEED_TABLES = {
     "claim_records": CLAIM_RECORD_SCHEMA,
@@ -65,7 +68,7 @@ def read_lookup_replies(spark: SparkSession, folder: str) -> DataFrame:
 def write_transactions(df: DataFrame, path: str, partitions: Sequence[str] = tuple(DEFAULT_PARTITIONS),
                        mode: str = "overwrite", fmt: str = "parquet",
                        schema: T.StructType = TRANSACTION_SCHEMA, write_tasks: int | None = None,
-                       hot_values: DataFrame | None = None, salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                       hot_values: DataFrame | None = None, spread_all: bool = False, salt_buckets: int = DEFAULT_SALT_BUCKETS,
                        max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> str:
     """Write a transactions frame as a partitioned table; returns a message naming the path.
 
@@ -80,6 +83,7 @@ def write_transactions(df: DataFrame, path: str, partitions: Sequence[str] = tup
     * by default the shuffle is a ``rebalance`` hint, so adaptive execution
       sizes the write tasks from the data and still splits any remaining skew
       (on small inputs it merges them into few tasks);
+    * ``spread_all`` salts every row, for layouts of a few large directories;
     * ``write_tasks`` fixes the number of tasks instead (hash partitioning).
 
     Files are cut at ``max_records_per_file`` rows.
@@ -89,10 +93,11 @@ def write_transactions(df: DataFrame, path: str, partitions: Sequence[str] = tup
     if partitions:
         salted = df
         salt = F.lit(0)
-        if hot_values is not None:
-            flagged = hot_values.select(*partitions).distinct().withColumn("__hot_value", F.lit(True))
-            if flagged.count() > DEFAULT_BROADCAST_ROWS:
-                raise ValueError("too many hot partition values to broadcast")
+        if spread_all:
+            salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(salt_buckets))
+        elif hot_values is not None:
+            # Values past the bound are written by one task each, like any other.
+            flagged = hot_values.select(*partitions).distinct().limit(DEFAULT_BROADCAST_ROWS).withColumn("__hot_value", F.lit(True))
             salted = df.join(F.broadcast(flagged), on=list(partitions), how="left")
             row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
             salt = F.when(F.col("__hot_value"), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0))
@@ -102,7 +107,11 @@ def write_transactions(df: DataFrame, path: str, partitions: Sequence[str] = tup
         else:
             shuffled = salted.hint("rebalance", *partitions, "__salt")
         writer_df = shuffled.select(*df.columns)
+        # A path cannot hold '', and storage would return NULL for it.
+        text = [f.name for f in schema.fields if f.name in partitions and isinstance(f.dataType, T.StringType)]
+        writer_df = writer_df.withColumns({c: F.when(F.col(c) == "", EMPTY_VALUE).otherwise(F.col(c)) for c in text})
     writer = writer_df.write.format(fmt).mode(mode).option("maxRecordsPerFile", max_records_per_file)
+    writer = writer.option("partitionOverwriteMode", "static")  # whatever the session says, old rows go
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.save(path)
@@ -111,10 +120,23 @@ def write_transactions(df: DataFrame, path: str, partitions: Sequence[str] = tup
 
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet",
                       schema: T.StructType = TRANSACTION_SCHEMA) -> DataFrame:
-    """Read a stored transactions table back under the exact target schema."""
+    """Read a stored transactions table back under the exact target schema.
+
+    Reading a NULL from a required column fails.
+    """
     loose = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
     raw = spark.read.format(fmt).schema(loose).load(path)
-    return enforce_not_null(conform_schema(raw, schema), schema)
+    # Plain columns, so that filters on partition columns still choose directories.
+    columns = []
+    for field in schema.fields:
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            value = F.when(value == EMPTY_VALUE, "").otherwise(value)
+        if not field.nullable:
+            failure = F.raise_error(F.lit(f"NULL in non-nullable column {field.name}")).cast(field.dataType)
+            value = F.coalesce(value, failure, non_null_literal(field.dataType))
+        columns.append(value.alias(field.name, metadata=field.metadata))
+    return raw.select(*columns)
 
 
 def write_with_mode(df: DataFrame, path: str, mode: str, partitions: Sequence[str] = tuple(DEFAULT_PARTITIONS),
@@ -141,37 +163,20 @@ def checked_write(df: DataFrame, path: str, partitions: Sequence[str] = tuple(DE
     return diffs
 
 
-def apply_save_mode(df: DataFrame, path: str, mode: str, partitions: Sequence[str] = tuple(DEFAULT_PARTITIONS),
-                    fmt: str = "parquet") -> str:
-    """Write with a save mode and report the outcome; an ``errorifexists`` refusal is reported, not raised."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return write_with_mode(df, path, mode, partitions, fmt)
-    except AnalysisException as exc:
-        if mode in ("errorifexists", "error"):
-            return f"Refused to write to {path}: {exc.getMessage() if hasattr(exc, 'getMessage') else exc}"
-        raise
-
-
 def _csv_quote(text: Column) -> Column:
     needs = text.rlike('[,"\\r\\n]')
     return F.when(needs, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
 
 
-# Text layout of timestamps in the CSV export (always UTC).
-EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'+0000'"
-
-
-def csv_field_text(col: Column, dtype: T.DataType) -> Column:
+def csv_field_text(col: Column, dtype: T.DataType, quoted: bool = True) -> Column:
     """One export field: plain decimals, ISO dates, UTC timestamps, NULL and '' written as nothing."""
     if isinstance(dtype, T.TimestampType):
-        text = F.date_format(F.to_utc_timestamp(col, F.current_timezone()), EXPORT_TIMESTAMP_FORMAT)
+        text = utc_iso(col)
     elif isinstance(dtype, T.DateType):
         text = F.date_format(col, "yyyy-MM-dd")
     else:
         text = col.cast("string")
-    return F.coalesce(_csv_quote(text), F.lit(""))
+    return F.coalesce(_csv_quote(text) if quoted else text, F.lit(""))
 
 
 def csv_lines(df: DataFrame) -> DataFrame:
@@ -184,6 +189,7 @@ def csv_lines(df: DataFrame) -> DataFrame:
 
 
 def write_csv_export(df: DataFrame, path: str) -> str:
-    """Write a CSV copy for review: header, five-digit decimals, UTC ISO timestamps."""
-    csv_lines(df).orderBy(F.col("IS_HEADER").desc()).select("LINE").write.mode("overwrite").text(path)
+    """Write a CSV copy for review: five-digit decimals, UTC ISO timestamps, a header in every file."""
+    fields = [F.nullif(csv_field_text(F.col(f"`{f.name}`"), f.dataType, quoted=False), F.lit("")).alias(f.name) for f in df.schema.fields]
+    df.select(*fields).write.mode("overwrite").csv(path, header=True, escape='"')
     return f"Successfully wrote CSV export to {path}"

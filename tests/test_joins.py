@@ -90,3 +90,10 @@ def test_salted_path_on_the_feed_tables_equals_the_broadcast_path(spark, sf01):
         a = joins.exists_join(claims, contracts, joins.CONTRACT_ID_PAIRS, how)
         b = joins.exists_join(claims, contracts, joins.CONTRACT_ID_PAIRS, how, **salted)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0 and a.count() == b.count()
+
+
+def test_several_hot_keys_are_salted_without_any_broadcast_of_the_right_side(spark):
+    left = spark.createDataFrame([(k % 4, n) for k in range(3) for n in range(20)] + [(9, 0)], "k long, n long")
+    right = spark.createDataFrame([(0,), (1,), (5,)], "k long")
+    kept = joins.exists_join(left, right, [("k", "k")], broadcast_rows=0, hot_key_rows=5, salt_buckets=3)
+    assert sorted(map(tuple, kept.collect())) == sorted((k, n) for k in (0, 1) for n in range(20))

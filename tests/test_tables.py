@@ -7,10 +7,12 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from conformer.functions.timeutil import batch_id, utc_iso
 from conformer.operators.conform import conform_schema, enforce_not_null
-from conformer.sources.tables import apply_save_mode, csv_lines, read_transactions, write_transactions
+from conformer.sources.tables import csv_lines, read_transactions, write_csv_export, write_transactions, write_with_mode
 
 
 def _tx(spark, keys):
@@ -30,9 +32,11 @@ def test_save_modes(spark, scratch, mode, expected):
     a, b = _tx(spark, ["a1", "a2"]), _tx(spark, ["b1", "b2", "b3"])
     path = f"{scratch}/t"
     write_transactions(a, path)
-    message = apply_save_mode(b, path, mode)
     if mode == "errorifexists":
-        assert message.startswith("Refused")
+        with pytest.raises(AnalysisException):
+            write_with_mode(b, path, mode)
+    else:
+        write_with_mode(b, path, mode)
     got = Counter(r.NSE_ID for r in read_transactions(spark, path).collect())
     want = Counter((["a1", "a2"] if "A" in expected else []) + (["b1", "b2", "b3"] if "B" in expected else []))
     assert got == want
@@ -76,3 +80,47 @@ def test_hot_partition_values_are_spread_over_several_files(spark, scratch):
     assert len([f for f in os.listdir(other) if f.endswith(".parquet")]) == 1
     assert Counter(map(tuple, read_transactions(spark, path).collect())) == Counter(map(tuple, tx.collect()))
     assert "Successfully" in write_load(tx, claims, f"{scratch}/u")
+
+
+def test_overwrite_leaves_only_new_rows_under_dynamic_partition_overwrite(spark, scratch):
+    path = f"{scratch}/t"
+    write_transactions(_tx(spark, ["a1", "a2", "a3"]), path)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_transactions(_tx(spark, ["b1"]), path)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.NSE_ID for r in read_transactions(spark, path).collect()] == ["b1"]
+
+
+def test_empty_and_null_partition_values_survive(spark, scratch):
+    tx = _tx(spark, ["a", "b"]).withColumn("TRANSACTION_DIRECTION", F.when(F.col("NSE_ID") == "a", F.lit("")))
+    write_transactions(enforce_not_null(conform_schema(tx)), f"{scratch}/t", partitions=["TRANSACTION_DIRECTION"])
+    assert {r.NSE_ID: r.TRANSACTION_DIRECTION for r in read_transactions(spark, f"{scratch}/t").collect()} == {"a": "", "b": None}
+
+
+def test_filter_on_contract_reads_only_its_directory(spark, scratch, capsys):
+    write_transactions(_tx(spark, ["a", "b"]), f"{scratch}/t")
+    read_transactions(spark, f"{scratch}/t").where("CONTRACT_SOURCE_SYSTEM_ID = 11").explain("formatted")
+    filters = next(x for x in capsys.readouterr().out.splitlines() if "PartitionFilters" in x)
+    assert "CONTRACT_SOURCE_SYSTEM_ID" in filters
+
+
+@pytest.mark.parametrize("zone,instant,text,batch", [
+    ("Europe/Paris", "2021-03-28T02:30:00Z", "2021-03-28T02:30:00.000+0000", "20210328023000000"),
+    ("America/Sao_Paulo", "2018-11-04T00:00:00Z", "2018-11-04T00:00:00.000+0000", "20181104000000000"),
+])
+def test_utc_text_on_days_of_clock_changes(spark, zone, instant, text, batch):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        row = spark.range(1).select(utc_iso(F.lit(instant).cast("timestamp")), batch_id(F.lit(instant).cast("timestamp"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert tuple(row) == (text, batch)
+
+
+def test_csv_export_files_have_a_header_each(spark, scratch):
+    write_csv_export(_tx(spark, ["a", "b"]).repartition(2), f"{scratch}/csv")
+    back = spark.read.csv(f"{scratch}/csv", header=True)
+    assert sorted(r.NSE_ID for r in back.collect()) == ["a", "b"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,13 @@ SHINGLE_WORDS = 5
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+@cache
+def _donors(walk: int) -> np.ndarray:
+    """For each bin the bins that it asks in turn: steps 16 * ``walk`` to 16 * ``walk`` + 15 of its random walk."""
+    steps = np.arange(16 * walk + 1, 16 * walk + 17, dtype=np.uint64) * np.uint64(BINS)
+    return (mix(np.arange(BINS, dtype=np.uint64)[:, None] + steps) % np.uint64(BINS)).astype(np.int64)
+
+
 def fingerprint(data: np.ndarray) -> bytes:
     """Packed fingerprint of a text's UTF-8 bytes; a text without words gives no bytes."""
     hashes = shingle_hashes(word_hashes(data)[1], SHINGLE_WORDS)
@@ -32,14 +40,15 @@ def fingerprint(data: np.ndarray) -> bytes:
         return b""
     smallest = np.full(BINS, _EMPTY)
     np.minimum.at(smallest, (hashes % np.uint64(BINS)).astype(np.int64), hashes >> np.uint64(9))
-    filled, attempt = smallest != _EMPTY, 0
+    filled, walk = smallest != _EMPTY, 0
     dense, empty = smallest.copy(), np.flatnonzero(~filled)
     while len(empty):
-        attempt += 1
-        donor = (mix(empty.astype(np.uint64) + np.uint64(attempt * BINS)) % np.uint64(BINS)).astype(np.int64)
-        found = filled[donor]
-        dense[empty[found]] = smallest[donor[found]]
-        empty = empty[~found]
+        donors = _donors(walk)[empty]
+        full = filled[donors]
+        first = full.argmax(axis=1)
+        found = full[np.arange(len(empty)), first]
+        dense[empty[found]] = smallest[donors[found, first[found]]]
+        empty, walk = empty[~found], walk + 1
     low = (mix(dense) & np.uint64(15)).astype(np.uint8)
     return (low[::2] << 4 | low[1::2]).tobytes()
 

@@ -19,7 +19,7 @@ LEAST_WORDS = 5
 SIMILARITY = 0.8
 #: Words that vote for each SimHash: an odd number, so votes are rarely tied, that fits a counter.
 VOTERS = 7
-#: Dropped lines up to which their list is sent to every task.
+#: Lines up to which a list of them is sent to every task.
 BROADCAST_LINES = 500_000
 _ONES = 0x0111111111111111
 
@@ -38,17 +38,38 @@ def _simhash(hashes: list[Column], voters: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with enough words: its document, its number from 0, and its normalised text."""
+    """Every line: its document, its number from 0, and its normalised text with a hash of it."""
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select("doc_id", "line_no", F.trim(F.lower("line")).alias("line"))
-    lines = lines.withColumn("words", F.array_remove(F.split("line", " "), "")).where(F.size("words") >= LEAST_WORDS)
-    return lines.withColumn("node", F.xxhash64("line"))
+    return lines.select("doc_id", "line_no", F.trim(F.lower("line")).alias("line")).withColumn("node", F.xxhash64("line"))
 
 
-def _spelling(words: str) -> Column:
-    """A text with one character for each word, so that its edit distance counts words."""
-    code = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD800))), 4, "0"))
-    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+def _words(line: str) -> Column:
+    return F.array_remove(F.split(line, " "), "")
+
+
+def _spelling(codes: str) -> Column:
+    """A text with one character for each word's code, so that its edit distance counts words."""
+    return F.decode(F.unhex(F.array_join(F.transform(codes, lambda c: F.lpad(F.hex(c), 4, "0")), "")), "UTF-16BE")
+
+
+def _traits(codes: str) -> Column:
+    """Number of words of a line, and a bit for each of 64 classes that its words fall into."""
+    bits = F.aggregate(codes, F.lit(0).cast("long"), lambda found, c: found.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(c, F.lit(64)).cast("int"))))
+    return F.struct(F.size(codes).alias("words"), bits.alias("classes"))
+
+
+def _most_edits(words: Column, others: Column) -> Column:
+    """Words that may be edited between two similar lines of so many words."""
+    return F.floor(F.greatest(words, others) * (1 - SIMILARITY) + 1e-9).cast("int")
+
+
+def _may_be_similar(one: Column, other: Column) -> Column:
+    """Whether two lines' traits allow them to be similar: each edit changes the length and either side's classes by one at most."""
+    most = _most_edits(one["words"], other["words"])
+    shared = one["classes"].bitwiseAND(other["classes"])
+    only = [F.bit_count(side["classes"].bitwiseXOR(shared)) for side in (one, other)]
+    return (F.abs(one["words"] - other["words"]) <= most) & (F.greatest(*only) <= most)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -59,7 +80,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     what links connect, and the occurrence with the smallest doc_id and line number stays.
     Lines of fewer than five words are left alone.
     """
-    lines = _lines(docs)
+    lines = _lines(docs).withColumn("words", _words("line")).where(F.size("words") >= LEAST_WORDS)
     ordered = lines.select("doc_id", "line_no", "node", F.sort_array(F.array_distinct("words")).alias("words"))
     voters = F.least(F.size("words"), F.lit(VOTERS))
     places = {f"first{k}": k + 1 for k in range(VOTERS)} | {f"last{k}": -k - 1 for k in range(VOTERS)}
@@ -81,20 +102,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         nodes.select("node", F.explode(F.array(*blocks)).alias("key"))
         .withColumn("least", F.min("node").over(key)).withColumn("most", F.max("node").over(key))
         .where("least < most").select("key", "node"), "line-matches")
-    wanted = members.select("node").distinct()
-    texts = stored(_lines(docs).select("node", "words").join(wanted, "node", "left_semi").dropDuplicates(["node"])
-                   .select("node", _spelling("words").alias("line")), "line-texts")
+    wanted = stored(members.select("node").distinct(), "matched-lines")
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    codes = F.transform(_words("line"), lambda w: F.pmod(F.xxhash64(w), F.lit(0xD800)))
+    matched = _lines(docs).select("node", "line").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    texts = stored(matched.select("node", codes.alias("codes"))
+                   .select("node", _spelling("codes").alias("line"), _traits("codes").alias("traits")), "line-texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
         one, other = (texts.select(F.col("node").alias(n), F.col("line").alias(f"line_{n}")) for n in ("a", "b"))
-        longer = F.greatest(F.length("line_a"), F.length("line_b"))
-        shorter = F.least(F.length("line_a"), F.length("line_b"))
-        most = F.floor(longer * (1 - SIMILARITY) + 1e-9).cast("int")
+        most = _most_edits(F.length("line_a"), F.length("line_b"))
         # With a bound, only the cells near the diagonal are computed; beyond it the distance is -1.
-        near = F.when(longer - shorter <= most, F.call_function("levenshtein", "line_a", "line_b", most) >= 0).otherwise(False)
+        near = F.call_function("levenshtein", "line_a", "line_b", most) >= 0
         return pairs.join(one, "a").join(other, "b").where(near).select("a", "b")
 
-    roots = link_groups(members, verify)
+    roots = link_groups(members.join(texts.select("node", "traits"), "node"), verify, may_link=_may_be_similar)
     grouped = nodes.select("node", "place", "times").join(roots, "node", "left").where("times > 1 or root is not null")
     grouped = stored(grouped.select("node", "place", F.coalesce("root", "node").alias("root")), "line-groups")
     kept = grouped.groupBy("root").agg(F.min("place").alias("kept"))

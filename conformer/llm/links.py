@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conformer.llm.storage import stored
@@ -40,14 +40,18 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                compare_rest: Callable[[DataFrame], DataFrame] | None = None, rounds: int = 2) -> DataFrame:
+                compare_rest: Callable[[DataFrame], DataFrame] | None = None, rounds: int = 2,
+                may_link: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """(node, root) of the groups that verified links form among ``members`` (key, node).
 
     ``verify`` gets pairs (a, b) and returns those that are linked.  ``compare_rest``, where
     given, takes over after ``rounds``: it gets the members of the keys that are still open
-    and returns all links among them.  Items without a link have no row.
+    and returns all links among them.  ``may_link``, where given, tells from the ``traits``
+    of two members, a further column, whether they can be linked at all; other pairs are
+    never formed.  Items without a link have no row.
     """
-    members = stored(members.select("key", "node", F.col("node").alias("root")), "group-members")
+    traits = ["traits"] if may_link else []
+    members = stored(members.select("key", "node", F.col("node").alias("root"), *traits), "group-members")
     found = []
     centres = 1
     while not members.isEmpty():
@@ -55,12 +59,12 @@ def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
             found.append(stored(compare_rest(members), "group-links"))
             break
         part = F.pmod(F.xxhash64("node", F.lit(centres)), F.lit(centres))
-        first = F.min(F.struct("node", "root"))
+        first = F.min(F.struct("node", "root", *traits))
         chosen = stored(members.groupBy("key", part.alias("part")).agg(first.alias("centre")).select("key", "centre"), "group-centres")
-        pairs = (
-            members.join(chosen, "key").where("root <> centre.root")
-            .select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
-        )
+        candidates = members.join(chosen, "key").where("root <> centre.root")
+        if may_link:
+            candidates = candidates.where(may_link(F.col("traits"), F.col("centre.traits")))
+        pairs = candidates.select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
         links = stored(verify(pairs), "group-links")
         # The centres have met every other member, so only the others may have more to compare.
         rest = members.join(chosen.select("key", F.col("centre.node").alias("node")), ["key", "node"], "left_anti")
@@ -92,4 +96,4 @@ def _by_root(links: DataFrame, members: DataFrame) -> DataFrame:
 def _moved(members: DataFrame, roots: DataFrame) -> DataFrame:
     """``members`` under the roots that their parts have joined."""
     joined = roots.select(F.col("node").alias("root"), F.col("root").alias("joined"))
-    return members.join(joined, "root", "left").select("key", "node", F.coalesce("joined", "root").alias("root"))
+    return members.join(joined, "root", "left").withColumn("root", F.coalesce("joined", "root")).drop("joined")

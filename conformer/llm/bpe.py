@@ -82,6 +82,7 @@ class WordTokenizer:
         for i in made[np.argsort(self._born[made])]:
             self._reachable[i] &= self._reachable[self._parts[0, i]] and self._reachable[self._parts[1, i]]
         self._letters = _byte_letters()
+        self._packed = [i.to_bytes(4, "little") for i in range(size)]
         self._bytes = {letter: b for b, letter in enumerate(self._letters)}
         self._index_beginnings(vocab)
         letters, numbers = _class_of("L"), _class_of("N")
@@ -160,8 +161,8 @@ class WordTokenizer:
 
     def _merged(self, word: bytes) -> bytes:
         """Ids of a word by ordinary merging."""
-        spelt = "".join(map(self._letters.__getitem__, word))
-        return np.array([t.id for t in self.library.model.tokenize(spelt)], dtype="<u4").tobytes()
+        spelt = word.decode() if word.isalpha() else "".join(map(self._letters.__getitem__, word))
+        return b"".join([self._packed[t.id] for t in self.library.model.tokenize(spelt)])
 
     def _learn_words(self, words: list[str]) -> None:
         spelt = [w.encode() for w in words]
@@ -182,11 +183,13 @@ class WordTokenizer:
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of new pieces, which may hold several words each."""
-        words = {p: [p[1:]] if p[0] == _WORD else self._words(p) for p in pieces if p[0] != _SPECIAL}
-        self._learn_words(list({w for found in words.values() for w in found}.difference(self._of_word)))
+        plain = {p for p in pieces if p.isascii() and p.isalpha()}  # one word each
+        words = {p: [p[1:]] if p[0] == _WORD else self._words(p) for p in pieces - plain if p[0] != _SPECIAL}
+        self._learn_words(list(plain.union(*words.values()).difference(self._of_word)))
+        self._ids.update((p, self._of_word[p]) for p in plain)
         for piece, found in words.items():
-            self._ids[piece] = self._of_word[found[0]] if len(found) == 1 else b"".join(map(self._of_word.__getitem__, found))
-        for piece in pieces - words.keys():
+            self._ids[piece] = b"".join([self._of_word[w] for w in found])
+        for piece in pieces - plain - words.keys():
             self._ids[piece] = self.special[piece[1:]]
 
     def _split(self, text: str) -> list[str]:

@@ -3,7 +3,7 @@
 Candidates come as members of keys: items that share a key may be linked.  Each round
 compares the members of a key with a few centres.  Members that are linked by then, by
 whatever way, need no further comparison; only keys that still hold separate parts go
-on, with four times as many centres.  Every pair that might join two parts is compared in
+on, with several times as many centres.  Every pair that might join two parts is compared in
 the end, so the groups are exact, while a key of many copies costs one comparison each.
 """
 
@@ -51,11 +51,12 @@ def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     never formed.  Items without a link have no row.
     """
     traits = ["traits"] if may_link else []
+    growth = 16 if may_link else 4  # pairs that are ruled out by their traits cost little, a further round costs more
     members = stored(members.select("key", "node", F.col("node").alias("root"), *traits), "group-members")
     found = []
     centres = 1
     while not members.isEmpty():
-        if compare_rest and centres == 4**rounds:
+        if compare_rest and centres == growth**rounds:
             found.append(stored(compare_rest(members), "group-links"))
             break
         part = F.pmod(F.xxhash64("node", F.lit(centres)), F.lit(centres))
@@ -74,7 +75,7 @@ def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
         # A key is settled when all its members are in one part.
         open_ = rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         members = stored(rest.join(open_.select("key"), "key", "left_semi"), "group-members")
-        centres *= 4
+        centres *= growth
     if not found:
         return members.select("node", "root")
     links = found[0]

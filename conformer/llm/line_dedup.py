@@ -1,10 +1,10 @@
 """Removal of near-identical lines, keeping one occurrence of each group.
 
-A line's SimHash is a majority vote, bit by bit, over the hashes of words of the line.
-The words are picked the same way in every line: the first and the last in alphabetical
-order, which give one SimHash each, so an edit elsewhere changes neither.  Lines with
-SimHashes at most one bit apart share one of two 30-bit blocks; they are joined on these
-and verified by edit distance.  All of it runs as DataFrame functions.
+An edit of one word changes two of a line's pairs of neighbouring words at most, so similar
+lines differ in few pairs.  With the pairs of all lines in one order, two similar lines
+share one among the first pairs of each, as many as edits may change and one more.  Lines
+that share such a pair are verified by edit distance, so no similar lines are missed.  All
+of it runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -17,24 +17,8 @@ from conformer.llm.storage import stored
 
 LEAST_WORDS = 5
 SIMILARITY = 0.8
-#: Words that vote for each SimHash: an odd number, so votes are rarely tied, that fits a counter.
-VOTERS = 7
 #: Lines up to which a list of them is sent to every task.
 BROADCAST_LINES = 500_000
-_ONES = 0x0111111111111111
-
-
-def _simhash(hashes: list[Column], voters: Column) -> Column:
-    """Majority of each of 60 bits over ``voters`` hashes, the others being 0.
-
-    Fifteen counters of four bits ride in each of four sums.
-    """
-    lift = (F.lit(7) - F.shiftright(voters, 1)).cast("long") * F.lit(_ONES)  # a majority carries into a counter's top bit
-    found = F.lit(0).cast("long")
-    for k in range(4):
-        votes = sum((F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_ONES)) for h in hashes), lift)
-        found = found.bitwiseOR(F.shiftleft(F.shiftrightunsigned(votes, 3).bitwiseAND(F.lit(_ONES)), k))
-    return found
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -64,6 +48,21 @@ def _most_edits(words: Column, others: Column) -> Column:
     return F.floor(F.greatest(words, others) * (1 - SIMILARITY) + 1e-9).cast("int")
 
 
+def _leading_pairs(words: str) -> Column:
+    """Hashes of the pairs of neighbouring words of a line that come first in an order common to all lines.
+
+    Long pairs come first, as they are rarest.  A similar line of as many words lacks two pairs for
+    each edit at most; one that is a word longer may have one more edit, which takes one pair more.
+    """
+    def ranked(word: Column, following: Column) -> Column:
+        size = F.octet_length(word) + F.coalesce(F.octet_length(following), F.lit(0))
+        rank = F.shiftleft((F.lit(127) - F.least(size, F.lit(127))).cast("long"), 56)
+        return rank.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word, following), 8))
+
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), ranked)
+    return F.slice(F.sort_array(F.array_distinct(pairs)), F.lit(1), 2 * _most_edits(F.size(words), F.size(words)) + 2)
+
+
 def _may_be_similar(one: Column, other: Column) -> Column:
     """Whether two lines' traits allow them to be similar: each edit changes the length and either side's classes by one at most."""
     most = _most_edits(one["words"], other["words"])
@@ -81,27 +80,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Lines of fewer than five words are left alone.
     """
     lines = _lines(docs).withColumn("words", _words("line")).where(F.size("words") >= LEAST_WORDS)
-    ordered = lines.select("doc_id", "line_no", "node", F.sort_array(F.array_distinct("words")).alias("words"))
-    voters = F.least(F.size("words"), F.lit(VOTERS))
-    places = {f"first{k}": k + 1 for k in range(VOTERS)} | {f"last{k}": -k - 1 for k in range(VOTERS)}
-    hashed = ordered.select("doc_id", "line_no", "node", voters.alias("voters"), *[
-        F.when(F.size("words") >= abs(at), F.xxhash64(F.try_element_at("words", F.lit(at)))).otherwise(0).alias(name)
-        for name, at in places.items()])
-    signed = hashed.select("doc_id", "line_no", "node", *[
-        _simhash([F.col(f"{side}{k}") for k in range(VOTERS)], F.col("voters")).alias(side) for side in ("first", "last")])
-    occurrences = stored(signed, "line-simhashes")
+    occurrences = stored(lines.select("doc_id", "line_no", "node", F.size("words").alias("words"), _leading_pairs("words").alias("keys")), "line-pairs")
 
     place = F.struct("doc_id", "line_no")
-    nodes = stored(occurrences.groupBy("node").agg(F.min(place).alias("place"), F.count("*").alias("times"),
-                                                   F.first("first").alias("first"), F.first("last").alias("last")), "distinct-lines")
-    low = (1 << 30) - 1
-    blocks = [F.xxhash64(F.lit(k), half) for k, half in enumerate(
-        half for side in ("first", "last") for half in (F.col(side).bitwiseAND(F.lit(low)), F.shiftrightunsigned(side, 30)))]
-    key = Window.partitionBy("key")
+    nodes = stored(occurrences.groupBy("node").agg(F.min(place).alias("place"), F.count("*").alias("times")), "distinct-lines")
+    # A line whose neighbours in length are too long or short to be similar has no similar line under that key.
+    by_length = Window.partitionBy("key").orderBy("words")
+    near = [F.abs(F.col("words") - other) <= _most_edits(F.col("words"), other) for other in (F.lag("words").over(by_length), F.lead("words").over(by_length))]
     members = stored(
-        nodes.select("node", F.explode(F.array(*blocks)).alias("key"))
-        .withColumn("least", F.min("node").over(key)).withColumn("most", F.max("node").over(key))
-        .where("least < most").select("key", "node"), "line-matches")
+        occurrences.groupBy("node").agg(F.first("words").alias("words"), F.first("keys").alias("keys"))
+        .select("node", "words", F.explode("keys").alias("key"))
+        .withColumn("near", F.coalesce(near[0], F.lit(False)) | F.coalesce(near[1], F.lit(False)))
+        .where("near").select("key", "node"), "line-matches")
     wanted = stored(members.select("node").distinct(), "matched-lines")
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
@@ -118,6 +108,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return pairs.join(one, "a").join(other, "b").where(near).select("a", "b")
 
     roots = link_groups(members.join(texts.select("node", "traits"), "node"), verify, may_link=_may_be_similar)
+    roots = roots.unionAll(roots.select(F.col("root").alias("node"), "root").distinct())  # a root belongs to its group
     grouped = nodes.select("node", "place", "times").join(roots, "node", "left").where("times > 1 or root is not null")
     grouped = stored(grouped.select("node", "place", F.coalesce("root", "node").alias("root")), "line-groups")
     kept = grouped.groupBy("root").agg(F.min("place").alias("kept"))

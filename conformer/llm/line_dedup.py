@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from conformer.llm.links import link_groups
 from conformer.llm.storage import stored
 
-LEAST_WORDS = 5
 SIMILARITY = 0.8
 #: Lines up to which a list of them is sent to every task.
 BROADCAST_LINES = 500_000
@@ -53,6 +52,7 @@ def _leading_pairs(words: str) -> Column:
 
     Long pairs come first, as they are rarest.  A similar line of as many words lacks two pairs for
     each edit at most; one that is a word longer may have one more edit, which takes one pair more.
+    Lines of fewer than four words have none, as only their copies are similar to them.
     """
     def ranked(word: Column, following: Column) -> Column:
         size = F.octet_length(word) + F.coalesce(F.octet_length(following), F.lit(0))
@@ -60,7 +60,8 @@ def _leading_pairs(words: str) -> Column:
         return rank.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word, following), 8))
 
     pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), ranked)
-    return F.slice(F.sort_array(F.array_distinct(pairs)), F.lit(1), 2 * _most_edits(F.size(words), F.size(words)) + 2)
+    most = _most_edits(F.size(words) + 1, F.size(words))
+    return F.slice(F.sort_array(F.array_distinct(pairs)), F.lit(1), F.when(most > 0, 2 * _most_edits(F.size(words), F.size(words)) + 2).otherwise(0))
 
 
 def _may_be_similar(one: Column, other: Column) -> Column:
@@ -77,9 +78,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Lines are compared in lower case and without outer blanks.  Candidates are linked when
     at most a fifth of the longer one's words must be edited to get the other; groups are
     what links connect, and the occurrence with the smallest doc_id and line number stays.
-    Lines of fewer than five words are left alone.
+    Blank lines are left alone.
     """
-    lines = _lines(docs).withColumn("words", _words("line")).where(F.size("words") >= LEAST_WORDS)
+    lines = _lines(docs).withColumn("words", _words("line")).where(F.col("line").rlike(r"\S"))
     occurrences = stored(lines.select("doc_id", "line_no", "node", F.size("words").alias("words"), _leading_pairs("words").alias("keys")), "line-pairs")
 
     place = F.struct("doc_id", "line_no")

@@ -20,6 +20,8 @@ from conformer.llm.text_hash import text_bytes, word_hashes
 FEATURES = 2048
 #: Graded rows that the model is fitted on, at most.
 SAMPLE_ROWS = 6_000
+#: Distinct grades up to which each has a threshold of its own.
+MOST_GRADES = 100
 _SLICE = 1 << 20
 
 
@@ -102,15 +104,27 @@ def fit_ordinal(features: np.ndarray, grade: np.ndarray, levels: int, steps: int
     return value[:width].astype(np.float32), value[width] + np.concatenate([[0], np.cumsum(np.exp(value[width + 1:]))])
 
 
+def _binned(known: DataFrame) -> DataFrame:
+    """``known`` with each grade replaced by the mean of its bin; the bins hold about equally many rows and cover all grades."""
+    shares = [k / MOST_GRADES for k in range(MOST_GRADES)]
+    edges = sorted(set(known.agg(F.percentile_approx("grade", shares)).first()[0]))
+    place = F.size(F.filter(F.array(*map(F.lit, edges)), lambda edge: edge < F.col("grade")))
+    means = known.groupBy(place.alias("bin")).agg(F.avg("grade").alias("grade")).collect()
+    return known.withColumn("grade", F.create_map(*[F.lit(x) for r in means for x in (r["bin"], r["grade"])])[place])
+
+
 def train_quality(docs: DataFrame, ratings: DataFrame, grade: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit the model on the documents that ``ratings`` grades in column ``grade``.
 
     ``sample_rows`` bounds the graded documents read, picked by a hash of doc_id so
     that each grade gets an equal part where it has enough.  Rows without a grade are
-    ignored.  With fewer than two grades every document gets that grade, or 0.
+    ignored.  With fewer than two grades every document gets that grade, or 0.  More than
+    ``MOST_GRADES`` distinct grades are binned over their whole range.
     """
     known = ratings.where(F.col(grade).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(grade).cast("double").alias("grade"))
-    rows = {r["grade"]: r["count"] for r in known.groupBy("grade").count().orderBy("grade").limit(100).collect()}
+    if known.select("grade").distinct().limit(MOST_GRADES + 1).count() > MOST_GRADES:
+        known = _binned(known)
+    rows = {r["grade"]: r["count"] for r in known.groupBy("grade").count().orderBy("grade").collect()}
     grades = list(rows)
     if len(grades) < 2:
         return QualityModel(grades or [0.0], np.zeros(FEATURES, dtype=np.float32), np.zeros(0))

@@ -1,7 +1,7 @@
 """Runnable jobs over a corpus folder: each takes (spark, folder) and returns a DataFrame.
 
-The folder holds Parquet tables: ``documents`` (doc_id, text and more) and ``labels``
-(doc_id, quality, toxic).  Jobs read whole tables and whole texts.
+The folder holds Parquet tables: ``documents`` (doc_id, text and more), ``labels``
+(doc_id, quality, toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).  Jobs read whole tables and whole texts.
 """
 
 from __future__ import annotations
@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conformer.llm import bpe, exact_copies, fingerprints, licenses, line_dedup, ngram_join, packing, quality, sharding, toxicity
+from conformer.llm import (
+    bpe, exact_copies, fingerprints, lexical_search, licenses, line_dedup, ngram_join, packing, quality, sharding, toxicity, warc,
+)
 from conformer.llm.storage import read_table
+from conformer.session import new_work_dir
 
 VOCABULARY = "word_bpe_49k.json"
 SHARDS = 40
+#: Capture time stated in archives when a job is not given one, so that reruns are equal.
+CAPTURED = "2024-01-01T00:00:00Z"
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +82,17 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Remove near-identical lines from all documents, keeping the first of each group."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten documents that best match each benchmark item."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str, path: str | None = None, captured: str = CAPTURED) -> DataFrame:
+    """Archive all pages, then list the records that the archive returns."""
+    pages, path = read_table(spark, folder, "pages"), path or new_work_dir(spark, "web-archive")
+    warc.write_archive(pages, path, captured)
+    key = pages.schema["page_id"].dataType
+    return warc.read_archive(spark, path).select(F.col("page_id").cast(key).alias("page_id"), "payload_bytes", "payload_digest",
+                                                 "record_type", F.col("refers_to").cast(key).alias("refers_to"))

@@ -80,8 +80,8 @@ class Block:
         self.ends, self.terms = ends, terms
         rows = np.repeat(np.arange(len(lengths)), np.diff(ends))
         self.gains = weights[terms] * ((_SCALE * counts) // (1000 * counts + 8 * damping[rows]))
-        self.present = np.zeros((len(lengths), len(weights)), dtype=bool)
-        self.present[rows, terms] = True
+        self.present = np.zeros((len(weights), len(lengths)), dtype=bool)
+        self.present[terms, rows] = True
         self.most = np.zeros(len(weights), dtype=np.int64)
         np.maximum.at(self.most, terms, self.gains)
 
@@ -95,16 +95,16 @@ class Block:
 
     def best(self, terms: np.ndarray, repeats: np.ndarray, least: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and scores of all documents that may be among the ``wanted`` best and score ``least`` or more."""
-        packed = np.packbits(self.present[:, terms], axis=1)
-        words = np.zeros((len(packed), -(-packed.shape[1] // 8) * 8), dtype=np.uint8)
-        words[:, :packed.shape[1]] = packed
-        words = words.view(np.uint64)
-        _, first, group, sizes = np.unique(words[:, 0] if words.shape[1] == 1 else words, axis=0,
-                                           return_index=True, return_inverse=True, return_counts=True)
-        bound = self.present[np.ix_(first, terms)] @ (self.most[terms] * repeats[terms])
-        order = np.argsort(-bound, kind="stable")
-        members = np.argsort(group.ravel(), kind="stable")
-        starts = np.cumsum(sizes) - sizes
+        present = self.present[terms]
+        packed = np.packbits(present, axis=0)
+        masks = np.zeros((present.shape[1], -(-len(packed) // 8) * 8), dtype=np.uint8)
+        masks[:, :len(packed)] = packed.T
+        masks = masks.view(np.uint64)
+        members = np.argsort(masks[:, 0]) if masks.shape[1] == 1 else np.lexsort(masks.T)
+        starts = np.flatnonzero(np.r_[True, (masks[members[1:]] != masks[members[:-1]]).any(axis=1)])
+        sizes = np.diff(np.r_[starts, len(members)])
+        bound = (self.most[terms] * repeats[terms]) @ present[:, members[starts]]
+        order = np.argsort(-bound)
         rows, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         at, found = 0, 0
         while at < len(order) and bound[order[at]] >= least:

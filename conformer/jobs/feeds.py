@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conformer.functions.timeutil import next_utc_midnight
+from conformer.plans import file_runs
 from conformer.session import new_work_dir
 from conformer.sources import csv_files, feeds
-from conformer.sources.tables import read_feed_lines
+from conformer.sources.tables import read_contracts, read_feed_lines
 
 # Default cutoff of ingest_changed_files when no earlier run recorded one.
 DEFAULT_CUTOFF = "2022-01-01T00:00:00Z"
@@ -63,3 +67,18 @@ def ingest_changed_files(spark: SparkSession, folder: str, cutoff: str = DEFAULT
 def read_cutoff(spark: SparkSession, state_path: str):
     """The cutoff recorded by the last :func:`ingest_changed_files` run at ``state_path``."""
     return spark.read.parquet(f"{state_path}/cutoff").first().CUTOFF
+
+
+def incremental_file_load(spark: SparkSession, folder: str, path: str | None = None, until: datetime | None = None) -> DataFrame:
+    """Bring the stored transactions in step with the delivered files, reading only new and changed ones.
+
+    ``until`` is the time of this run, by default the first UTC midnight after the latest delivery.
+    """
+    lines, contracts = read_feed_lines(spark, folder), read_contracts(spark, folder)
+    path = path or new_work_dir(spark, "file-runs")
+    if until is None:
+        latest = lines.select(F.col("MODIFIED_AT").alias("AT")).unionAll(contracts.select("ARRIVED_AT")).agg(F.max("AT").alias("AT"))
+        micros = latest.select(F.unix_micros(next_utc_midnight("AT"))).first()[0] or 0
+        until = datetime.fromtimestamp(micros / 1_000_000, timezone.utc)
+    file_runs.load_changed_files(lines, contracts, path, until)
+    return file_runs.current_rows(spark, path)

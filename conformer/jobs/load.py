@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conformer.functions import mapping as M
 from conformer.jobs import DEFAULT_AS_OF
 from conformer.operators import joins
+from conformer.plans.terms import transactions_with_terms
 from conformer.plans.transactions import build_transactions, write_load
 from conformer.session import new_work_dir
 from conformer.sources.tables import read_claims, read_contracts, read_transactions
@@ -32,6 +33,11 @@ def claims_to_transactions_coarse(spark: SparkSession, folder: str, as_of: str =
     return read_transactions(spark, path)
 
 
+def transactions_with_contract_terms(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every transaction with the type and insured period that its contract had when the claim was created."""
+    return transactions_with_terms(read_claims(spark, folder), read_contracts(spark, folder), as_of)
+
+
 def semi_join_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """Claim rows whose contract id exists among the contracts, unchanged."""
     return joins.keep_known_contracts(read_claims(spark, folder), read_contracts(spark, folder))

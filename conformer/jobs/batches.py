@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from conformer.functions.timeutil import batch_id, next_utc_midnight
-from conformer.plans import batches
+from conformer.plans import batches, retry_runs, upserts, version_history
 from conformer.session import new_work_dir
+from conformer.sources import runs
 from conformer.sources.tables import read_claims, read_contracts
 
 # Batch shown by history_as_of_batch when none is given: the run at 2022-01-01 00:00 UTC.
@@ -50,14 +54,42 @@ def history_as_of_batch(spark: SparkSession, folder: str, as_of_batch: str = DEF
     return batches.history_as_of(history, as_of_batch)
 
 
-def transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current-state transactions: one row per NSE_ID, the latest claim version winning."""
-    return batches.current_state(read_claims(spark, folder), read_contracts(spark, folder))
+def after_last_arrival(claims: DataFrame, contracts: DataFrame) -> datetime:
+    """The first UTC midnight after everything in both feeds had arrived."""
+    latest = claims.select("ARRIVED_AT").unionAll(contracts.select("ARRIVED_AT")).agg(F.max("ARRIVED_AT").alias("AT"))
+    micros = latest.select(F.unix_micros(next_utc_midnight("AT"))).first()[0] or 0
+    return datetime.fromtimestamp(micros / 1_000_000, timezone.utc)
+
+
+def transactions_upsert(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Merge all claims into the stored table of current transactions, one for each NSE_ID, and return it."""
+    claims, contracts = read_claims(spark, folder), read_contracts(spark, folder)
+    path = path or new_work_dir(spark, "current-transactions")
+    upserts.merge_claims(claims, contracts, path, runs.run_name(after_last_arrival(claims, contracts)))
+    return upserts.current_transactions(spark, path)
+
 
+def dropped_claims_retry(spark: SparkSession, folder: str, path: str | None = None, until: datetime | None = None) -> DataFrame:
+    """Daily load that holds claims until their contract arrives; returns all rows written so far.
 
-def dropped_claims_retry(spark: SparkSession, folder: str, pending_path: str | None = None) -> DataFrame:
-    """Daily load that holds claims until their contract arrives; never-matched claims stay pending."""
+    The tables at ``path`` are brought up to ``until``, by default the midnight after the last arrival.
+    Claims that never match stay pending there.
+    """
     claims, contracts = read_claims(spark, folder), read_contracts(spark, folder)
-    pending_path = pending_path or new_work_dir(spark, "pending-claims")
-    batches.never_matched(claims, contracts).write.mode("overwrite").parquet(pending_path)
-    return batches.retry_rows(claims, contracts)
+    path = path or new_work_dir(spark, "retry-runs")
+    retry_runs.load_arrivals(claims, contracts, path, until or after_last_arrival(claims, contracts))
+    return retry_runs.written_rows(spark, path).drop("ARRIVED_AT")
+
+
+def transactions_version_history(spark: SparkSession, folder: str, path: str | None = None, until: datetime | None = None) -> DataFrame:
+    """Every state that each transaction has had, with its period of validity, as known at ``until``."""
+    path = path or new_work_dir(spark, "version-history")
+    dropped_claims_retry(spark, folder, f"{path}/load", until)
+    version_history.extend_history(spark, f"{path}/load", f"{path}/history")
+    return version_history.read_history(spark, f"{path}/history")
+
+
+def loss_development_triangle(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Claims and incurred value of each loss year at each later year's end, with the growth from year to year."""
+    last = after_last_arrival(read_claims(spark, folder), read_contracts(spark, folder)) - timedelta(days=1)
+    return version_history.development_triangle(transactions_version_history(spark, folder, path), last.year)

@@ -123,7 +123,7 @@ def trace_rows(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     return history_rows(claims, contracts, lineage=True).select("NSE_ID", "BATCH_ID", *LINEAGE_COLUMNS)
 
 
-def _version_order(creation_text: str = "CREATION_DATE") -> list[Column]:
+def creation_order(creation_text: str = "CREATION_DATE") -> list[Column]:
     parsed = utc_timestamp(creation_text)
     return [parsed.isNotNull(), F.coalesce(parsed, F.lit(0).cast("timestamp")), F.col("ARRIVED_AT")]
 
@@ -139,7 +139,7 @@ def current_state(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     run time of the winning row's batch.
     """
     kept = joins.keep_known_contracts(claims, contracts)
-    winners = latest_by(kept, ["CLAIM_ID"], _version_order())
+    winners = latest_by(kept, ["CLAIM_ID"], creation_order())
     return map_claims(winners, next_utc_midnight("ARRIVED_AT"))
 
 
@@ -152,7 +152,7 @@ def upsert_batch(state: DataFrame, batch_claims: DataFrame, contracts: DataFrame
     """
     kept = joins.keep_known_contracts(batch_claims, contracts)
     both = state.unionByName(kept.select(*state.columns))
-    return latest_by(both, ["CLAIM_ID"], _version_order())
+    return latest_by(both, ["CLAIM_ID"], creation_order())
 
 
 def retry_rows(claims: DataFrame, contracts: DataFrame) -> DataFrame:

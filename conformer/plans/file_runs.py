@@ -9,9 +9,9 @@ One run over several days gives the same tables' contents as a run for each day.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,14 +49,7 @@ def load_changed_files(lines: DataFrame, contracts: DataFrame, path: str, until:
     spark, run, last = lines.sparkSession, runs.run_name(until), runs.last_run(lines.sparkSession, path)
     if last is not None and run <= last:
         return False
-
-    def came_since(column: str) -> Column:
-        in_time = F.col(column) < F.lit(until)
-        if last is None:
-            return in_time
-        since = datetime.strptime(last + "000", "%Y%m%d%H%M%S%f").replace(tzinfo=timezone.utc)
-        return in_time & (F.col(column) >= F.lit(since))
-
+    came_since = runs.came_between(last, until)
     new_lines = lines.where(came_since("MODIFIED_AT"))
     known = runs.read_table(spark, path, "contracts", KNOWN_CONTRACTS)
     delivered = contract_deliveries(new_lines, contracts.where(came_since("ARRIVED_AT")))

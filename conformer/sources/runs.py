@@ -7,10 +7,11 @@ show, and repeating it replaces what it had written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +25,22 @@ def run_name(until: datetime) -> str:
     return f"{utc:%Y%m%d%H%M%S}{utc.microsecond // 1000:03d}"
 
 
+def run_time(run: str) -> datetime:
+    """The time that a run is named after."""
+    return datetime.strptime(f"{run}000", "%Y%m%d%H%M%S%f").replace(tzinfo=timezone.utc)
+
+
+def came_between(last: str | None, until: datetime) -> Callable[[str], Column]:
+    """Filter on a time column: at or after the run ``last``, if there was one, and before ``until``."""
+    since = run_time(last) if last else None
+
+    def came(column: str) -> Column:
+        in_time = F.col(column) < F.lit(until)
+        return in_time & (F.col(column) >= F.lit(since)) if since else in_time
+
+    return came
+
+
 def last_run(spark: SparkSession, path: str) -> str | None:
     """The latest finished run at ``path``, or None before the first."""
     try:

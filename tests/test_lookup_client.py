@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from conformer.operators.lookup import enrich_claim_ids
 from conformer.operators.lookup_client import request_digests
+from conformer.plans.lookup_load import load_asking_service
+from conformer.schemas import CLAIM_RECORD_SCHEMA, CONTRACT_RECORD_SCHEMA, LOOKUP_REPLY_SCHEMA
 
 
 def fake_transport(value: str, timeout_s: float):
@@ -35,3 +39,50 @@ def test_each_id_is_asked_once_with_bounded_retries(spark):
     assert enriched["CL_SLOW"] == ("failed", 3)
     slow = replies.where(F.col("REQUEST_VALUE") == "CL_SLOW").select("STATUS", "LATENCY_MS").distinct().collect()
     assert [(r.STATUS, r.LATENCY_MS) for r in slow] == [(None, 10)]
+
+
+def _counted(folder):
+    """A made-up service that notes every request in ``folder`` and breaks down the first time it is asked for CL_9."""
+    def send(value: str, timeout_s: float):
+        first = not os.path.exists(f"{folder}/{value}-1")
+        open(f"{folder}/{value}-{1 if first else 2}", "w").close()
+        if value == "CL_9" and first:
+            raise MemoryError("made up: the task dies")
+        return (404, "gone") if value == "CL_3" else (200, '{"Digest": "%s"}' % value.lower())
+    return send
+
+
+def test_a_repeated_task_asks_only_for_what_it_had_not_stored(spark, scratch, monkeypatch):
+    monkeypatch.setattr("conformer.operators.lookup_client.LEDGER_CHUNK", 2)
+    ids = spark.createDataFrame([(f"CL_{k}",) for k in range(1, 10)], "CLAIM_ID string")
+    os.mkdir(f"{scratch}/asked")
+    for attempt in range(2):
+        replies = request_digests(ids, _counted(f"{scratch}/asked"), partitions=1, ledger=f"{scratch}/ledger")
+        if attempt:
+            assert sorted(r.REQUEST_VALUE for r in replies.collect()) == [f"CL_{k}" for k in range(1, 10)]
+        else:
+            try:
+                replies.collect()
+                raise AssertionError("the first attempt must fail")
+            except Exception as problem:
+                assert "made up" in str(problem)
+    assert sorted(os.listdir(f"{scratch}/asked")) == sorted([*[f"CL_{k}-1" for k in range(1, 10)], "CL_9-2"])
+
+
+def test_loads_ask_once_and_keep_what_they_learn(spark, scratch):
+    day = dt.datetime(2021, 1, 1)
+    claims = spark.createDataFrame([("S", c, "K", k, 1, None, 1.0, None, "f", day) for c, k in
+                                    [("CL_1", 1), ("CL_1", 1), ("CL_2", 1), ("CL_3", 1), ("CL_4", 7)]], CLAIM_RECORD_SCHEMA)
+    contracts = spark.createDataFrame([("K", 1, None, None, None, None, "f", day)], CONTRACT_RECORD_SCHEMA)
+    recorded = spark.createDataFrame([("CL_2", day, 200, '{"Digest": "ON-RECORD"}', 5)], LOOKUP_REPLY_SCHEMA)
+    asked = []
+
+    def service(ids):
+        asked.append(sorted(r.CLAIM_ID for r in ids.collect()))
+        return request_digests(ids, lambda value, _: (404, "gone") if value == "CL_3" else (200, '{"Digest": "new"}'), partitions=2)
+
+    for _ in range(2):
+        table = load_asking_service(claims, contracts, recorded, scratch, service)
+        assert sorted((r.SOURCE_SYSTEM_ID, r.NSE_ID) for r in table.collect()) == [(1, "new"), (1, "new"), (2, "ON-RECORD")]
+        assert [r.CLAIM_ID for r in spark.read.parquet(f"{scratch}/pending").collect()] == ["CL_3"]
+    assert asked == [["CL_1", "CL_3"], ["CL_3"]]

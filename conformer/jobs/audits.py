@@ -10,6 +10,7 @@ from conformer.jobs import DEFAULT_AS_OF
 from conformer.operators import audit, joins, source_ids, versions
 from conformer.plans.transactions import map_claims
 from conformer.schemas import CLAIM_KEY, CONTRACT_KEY, TRANSACTION_KEY
+from conformer.session import new_work_dir
 from conformer.sources.tables import FEED_TABLES, read_claims, read_contracts, read_feed
 
 
@@ -125,7 +126,10 @@ def top_contracts_by_claims(spark: SparkSession, folder: str, top: int = 100) ->
     per_contract = per_claim.groupBy("CONTRAT_ID").agg(
         F.sum("__n").alias("ROW_COUNT"), F.count("CLAIM_ID").alias("DISTINCT_CLAIMS")
     )
-    total = kept.select(F.count(F.lit(1))).scalar()
+    counts_path = new_work_dir(spark, "contract-counts")
+    per_contract.write.parquet(counts_path)
+    per_contract = spark.read.schema(per_contract.schema).parquet(counts_path)
+    total = per_contract.select(F.sum("ROW_COUNT")).scalar()
     best = per_contract.orderBy(F.col("ROW_COUNT").desc(), F.col("CONTRAT_ID").asc()).limit(top)
     from pyspark.sql import Window
 

@@ -48,7 +48,7 @@ def feed_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_changed_files(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF,
                          state_path: str | None = None) -> DataFrame:
-    """Valid claim lines of files changed after ``cutoff``; records the next cutoff and quarantines.
+    """Valid claim lines of files changed after ``cutoff``, stored under ``state_path``/lines with what follows from them.
 
     The next cutoff (the greatest MODIFIED_AT loaded, or the old cutoff when
     nothing changed) is written as a one-row table to ``state_path``/cutoff, which
@@ -57,11 +57,14 @@ def ingest_changed_files(spark: SparkSession, folder: str, cutoff: str = DEFAULT
     """
     state_path = state_path or new_work_dir(spark, "changed-files")
     changed = feeds.changed_claim_lines(read_feed_lines(spark, folder), cutoff)
+    loaded = feeds.valid_claim_lines(changed)
+    loaded.write.mode("overwrite").parquet(f"{state_path}/lines")
     feeds.malformed_lines(changed).write.mode("overwrite").parquet(f"{state_path}/quarantine")
+    # Last, so that a run that stops earlier is repeated with the old cutoff.
     changed.agg(
         F.coalesce(F.max("MODIFIED_AT"), F.lit(cutoff).cast("timestamp")).alias("CUTOFF")
     ).write.mode("overwrite").parquet(f"{state_path}/cutoff")
-    return feeds.valid_claim_lines(changed)
+    return spark.read.schema(loaded.schema).parquet(f"{state_path}/lines")
 
 
 def read_cutoff(spark: SparkSession, state_path: str):

@@ -15,13 +15,13 @@ Each load is written two ways that give the same table:
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conformer.functions.mapping import utc_timestamp
-from conformer.functions.timeutil import batch_id, next_utc_midnight, utc_day
+from conformer.functions.timeutil import batch_id, next_utc_midnight
 from conformer.operators import joins
 from conformer.operators.versions import latest_by
 from conformer.plans.transactions import map_claims
@@ -85,9 +85,11 @@ def write_history(rows: DataFrame, path: str) -> str:
 
 def run_batch(claims: DataFrame, contracts: DataFrame, path: str, day: str) -> str:
     """Load the single batch of claims that arrived on UTC ``day`` (yyyy-MM-dd); a rerun replaces it."""
-    day_no = (date.fromisoformat(day) - date(1970, 1, 1)).days
-    rows = history_rows(claims.where(utc_day("ARRIVED_AT") == day_no), contracts)
-    batch = f"{date.fromisoformat(day) + timedelta(days=1):%Y%m%d}000000000"
+    start = datetime.fromisoformat(day).replace(tzinfo=timezone.utc)
+    # Compared as instants, so that the scan skips other days.
+    arrived = (F.col("ARRIVED_AT") >= F.lit(start)) & (F.col("ARRIVED_AT") < F.lit(start + timedelta(days=1)))
+    rows = history_rows(claims.where(arrived), contracts)
+    batch = f"{start + timedelta(days=1):%Y%m%d}000000000"
     # The batch's own directory is replaced, also when a rerun has no rows.
     columns = [c for c in HISTORY_SCHEMA.fieldNames() if c != "BATCH_ID"]
     writer = rows.select(*columns).write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)

@@ -74,8 +74,10 @@ def infer_claim_frame(spark: SparkSession, lines: DataFrame) -> DataFrame:
         names = spark.createDataFrame([(header_line[0].h,)], "h string").select(csv_fields("h").alias("f")).first().f
     else:
         names = CLAIM_SCHEMA.fieldNames()
-    width = len(names)
     body = data_lines(current, CLAIM_FILE_PREFIX).select(csv_fields("TEXT").alias("__f"))
+    # Files may have more fields than the first header names; they get the names that Spark gives to such columns.
+    width = max(len(names), body.agg(F.max(F.size("__f"))).first()[0] or 0)
+    names = [*names, *[f"_c{i}" for i in range(len(names), width)]]
     values = body.select(*[empty_as_null(F.get(F.col("__f"), i)).alias(f"__v{i}") for i in range(width)])
     kinds = values.agg(
         *[F.max(_kind(F.col(f"__v{i}"))).alias(f"__t{i}") for i in range(width)],

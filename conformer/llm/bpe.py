@@ -30,7 +30,8 @@ _BASE = 0x9E3779B97F4A7C15
 _LONG_WORD = 100
 #: Texts of earlier characters are in normal form already and are split here; others by the tokenizer itself.
 _LATIN = 0x250
-_UNUSUAL = re.compile(f"[\\x00\\x01\\x1c-\\x1f{chr(_LATIN)}-{chr(sys.maxunicode)}]")
+_LEAVING = "".join(chr(c) for c in range(_LATIN) if max(chr(c).lower()) >= chr(_LATIN))  # their lower-case forms are later characters
+_UNUSUAL = re.compile(f"[\\x00\\x01\\x1c-\\x1f{_LEAVING}{chr(_LATIN)}-{chr(sys.maxunicode)}]")
 #: First characters of pieces that are one word as they stand, or a special token.
 _WORD, _SPECIAL = "\x00", "\x01"
 

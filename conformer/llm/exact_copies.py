@@ -8,7 +8,7 @@ no group can hold more than a small share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from conformer.llm.storage import stored
@@ -24,6 +24,11 @@ def _winner(rows: DataFrame) -> DataFrame:
     return rows.groupBy("digest").agg(best["doc_id"].alias("keep_id"), F.count("*").alias("group_size"))
 
 
+def text_digest() -> Column:
+    """SHA-256 of a row's text without its ASCII white space."""
+    return F.sha2(F.translate(F.coalesce("text", F.lit("")), _WHITE_SPACE, ""), 256)
+
+
 def exact_copies(docs: DataFrame) -> DataFrame:
     """One row for each document: the copy group it is in and the document of that group to keep.
 
@@ -33,9 +38,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     doc_id and text are flagged as kept too.  Columns: doc_id, keep_id, group_size, kept,
     digest (SHA-256 of the normalised text).
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = stored(docs.select("doc_id", F.char_length(text).cast("long").alias("n_chars"),
-                              F.sha2(F.translate(text, _WHITE_SPACE, ""), 256).alias("digest")), "text-digests")
+    n_chars = F.char_length(F.coalesce("text", F.lit(""))).cast("long")
+    rows = stored(docs.select("doc_id", n_chars.alias("n_chars"), text_digest().alias("digest")), "text-digests")
     # The sketch tracks eight times as many digests as can be frequent, so it misses none.
     top = rows.agg(F.expr(f"approx_top_k(digest, {FREQUENT_SHARE}, {8 * FREQUENT_SHARE})").alias("top"), F.count("*").alias("n"))
     frequent = (
@@ -54,6 +58,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that :func:`exact_copies` does not keep."""
-    dropped = exact_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` without the rows that :func:`exact_copies` does not keep; rows are told apart by text and doc_id."""
+    kept = exact_copies(docs).where("kept").select(F.col("digest").alias("_kept_digest"), F.col("doc_id").alias("_kept_id")).distinct()
+    same = (text_digest() == F.col("_kept_digest")) & F.col("doc_id").eqNullSafe(F.col("_kept_id"))
+    return docs.join(kept, same, "left_semi")

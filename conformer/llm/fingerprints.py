@@ -103,8 +103,10 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cuts = docs.agg(F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges)] or [0.5], 100 * ranges)).first()[0] or []
     ends = [float("-inf"), *sorted({float(cut) for cut in cuts if ranges > 1}), float("inf")]
-    numbered = Bucketizer(splits=ends, inputCol="key", outputCol="range").transform(docs.withColumn("key", F.col("doc_id").cast("double")))
-    placed = numbered.withColumn("range", F.col("range").cast("int"))
+    placed = docs.withColumn("range", F.lit(0))
+    if len(ends) > 2:
+        numbered = Bucketizer(splits=ends, inputCol="key", outputCol="range").transform(docs.withColumn("key", F.col("doc_id").cast("double")))
+        placed = numbered.withColumn("range", F.col("range").cast("int"))
     firsts = sorted(placed.groupBy("range").agg(F.min("doc_id")).collect())  # one row for each range
     before = {first: firsts[k - 1][0] for k, (_, first) in enumerate(firsts)}
     here = F.struct("range", F.lit(False).alias("ahead"))

@@ -54,22 +54,22 @@ def permuted(number: Column, rows: int, seed: int) -> Column:
 
 
 def row_numbers(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, int]:
-    """``docs`` with ``row_number`` from 0, and the number of rows.
+    """``docs`` with ``_row_number`` from 0, and the number of rows.
 
-    Rows are numbered by a hash of ``key``, then by key and the other columns, so the
-    numbers depend on the data alone.  Buckets of the hash are numbered side by side;
+    Rows are numbered by buckets of a hash of all columns, then by a hash of ``key`` and the columns,
+    so the numbers depend on the data alone and rows that share a key are spread.  Buckets of the hash are numbered side by side;
     only their sizes are gathered.  Rows equal in all columns are interchangeable.
     """
     total = docs.count()
     buckets = max(LEAST_BUCKETS, -(-total // BUCKET_ROWS))
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(*docs.columns), F.lit(buckets))
     sizes = docs.groupBy(bucket.alias("_bucket")).count()
     before = sizes.select("_bucket", (F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")).alias("_before"))
     order = Window.partitionBy("_bucket").orderBy(F.xxhash64(key), *[c for c in docs.columns])
     numbered = (
         docs.withColumn("_bucket", bucket).withColumn("_place", F.row_number().over(order))
         .join(F.broadcast(before), "_bucket")
-        .withColumn("row_number", F.col("_before") + F.col("_place") - 1)
+        .withColumn("_row_number", F.col("_before") + F.col("_place") - 1)
     )
     return numbered.drop("_bucket", "_place", "_before"), total
 
@@ -79,15 +79,18 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
 
     Shard sizes differ by at most one row.  Equal data and seed give equal places.  Pass
     only the columns that are needed: all of them travel in one shuffle.  NULL keys are
-    numbered like any other value.  An empty table gives an empty result.
+    numbered like any other value.  An empty table gives an empty result.  A column that is
+    called shard or slot already is refused, as the result would hide it.
     """
+    if taken := {"shard", "slot"}.intersection(map(str.lower, docs.columns)):
+        raise ValueError(f"rename the columns {sorted(taken)} first")
     numbered, rows = row_numbers(docs, key)
-    place = permuted(F.col("row_number"), max(rows, 1), seed)
+    place = permuted(F.col("_row_number"), max(rows, 1), seed)
     return (
         numbered.withColumn("_place", place)
         .withColumn("shard", F.pmod("_place", F.lit(shards)).cast("int"))
         .withColumn("slot", F.floor(F.col("_place") / shards))
-        .drop("_place", "row_number")
+        .drop("_place", "_row_number")
     )
 
 

@@ -9,15 +9,19 @@ of it runs as DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from conformer.llm.links import link_groups
-from conformer.llm.storage import stored
+from conformer.llm.storage import discard, stored
 
 SIMILARITY = 0.8
 #: Lines up to which a list of them is sent to every task.
 BROADCAST_LINES = 500_000
+#: Word pairs are matched in so many parts, one after the other, so that only one part's shuffle is on disk.
+KEY_PARTS = 4
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -80,19 +84,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     what links connect, and the occurrence with the smallest doc_id and line number stays.
     Blank lines are left alone.
     """
-    lines = _lines(docs).withColumn("words", _words("line")).where(F.col("line").rlike(r"\S"))
-    occurrences = stored(lines.select("doc_id", "line_no", "node", F.size("words").alias("words"), _leading_pairs("words").alias("keys")), "line-pairs")
-
+    lines = _lines(docs).where(F.col("line").rlike(r"\S"))
     place = F.struct("doc_id", "line_no")
-    nodes = stored(occurrences.groupBy("node").agg(F.min(place).alias("place"), F.count("*").alias("times")), "distinct-lines")
+    words = lines.withColumn("words", _words("line")).select("doc_id", "line_no", "node", F.size("words").alias("words"), _leading_pairs("words").alias("keys"))
+    distinct = stored(words.groupBy("node").agg(F.min(place).alias("place"), F.count("*").alias("times"), F.first("words").alias("words"),
+                                                F.first("keys").alias("keys")), "line-pairs")
     # A line whose neighbours in length are too long or short to be similar has no similar line under that key.
     by_length = Window.partitionBy("key").orderBy("words")
     near = [F.abs(F.col("words") - other) <= _most_edits(F.col("words"), other) for other in (F.lag("words").over(by_length), F.lead("words").over(by_length))]
-    members = stored(
-        occurrences.groupBy("node").agg(F.first("words").alias("words"), F.first("keys").alias("keys"))
-        .select("node", "words", F.explode("keys").alias("key"))
-        .withColumn("near", F.coalesce(near[0], F.lit(False)) | F.coalesce(near[1], F.lit(False)))
-        .where("near").select("key", "node"), "line-matches")
+    matches = []
+    for part in range(KEY_PARTS):
+        keys = F.filter("keys", lambda k: F.pmod(k, F.lit(KEY_PARTS)) == part)
+        matches.append(stored(
+            distinct.select("node", "words", F.explode(keys).alias("key"))
+            .withColumn("near", F.coalesce(near[0], F.lit(False)) | F.coalesce(near[1], F.lit(False)))
+            .where("near").select("key", "node"), "line-matches"))
+    members = reduce(DataFrame.unionAll, matches)
+    nodes = stored(distinct.select("node", "place", "times"), "distinct-lines")
+    discard(distinct)
     wanted = stored(members.select("node").distinct(), "matched-lines")
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
@@ -109,12 +118,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return pairs.join(one, "a").join(other, "b").where(near).select("a", "b")
 
     roots = link_groups(members.join(texts.select("node", "traits"), "node"), verify, may_link=_may_be_similar)
+    discard(texts, *matches)
     roots = roots.unionAll(roots.select(F.col("root").alias("node"), "root").distinct())  # a root belongs to its group
     grouped = nodes.select("node", "place", "times").join(roots, "node", "left").where("times > 1 or root is not null")
     grouped = stored(grouped.select("node", "place", F.coalesce("root", "node").alias("root")), "line-groups")
     kept = grouped.groupBy("root").agg(F.min("place").alias("kept"))
     repeated = grouped.join(kept, "root").select("node", "kept")
-    return occurrences.select("doc_id", "line_no", "node").join(repeated, "node").where(place != F.col("kept")).select("doc_id", "line_no")
+    return lines.select("doc_id", "line_no", "node").join(repeated, "node").where(place != F.col("kept")).select("doc_id", "line_no")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Groups of linked items, found without comparing all pairs of a group.
 
 Candidates come as members of keys: items that share a key may be linked.  Each round
-compares the members of a key with a few centres.  Members that are linked by then, by
+compares the members of a key with a few centres, or each item with one of its keys' centres.  Members that are linked by then, by
 whatever way, need no further comparison; only keys that still hold separate parts go
 on, with several times as many centres.  Every pair that might join two parts is compared in
 the end, so the groups are exact, while a key of many copies costs one comparison each.
@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conformer.llm.storage import stored
+from conformer.llm.storage import discard, stored
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def connected(links: DataFrame) -> DataFrame:
         larger = both.join(nearest, "node").where("root > node").select(F.col("root").alias("node"), F.col("nearest").alias("root"))
         nearest = larger.groupBy("node").agg(F.min("root").alias("nearest"))
         smaller = larger.join(nearest, "node").where("root <> nearest").select(F.col("root").alias("node"), F.col("nearest").alias("root"))
-        edges = stored(smaller.unionAll(nearest.withColumnRenamed("nearest", "root")).distinct(), "group-roots")
+        last, edges = edges, stored(smaller.unionAll(nearest.withColumnRenamed("nearest", "root")).distinct(), "group-roots")
+        discard(last)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))).first()
         if state == before:
             return edges
@@ -54,34 +55,44 @@ def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     growth = 16 if may_link else 4  # pairs that are ruled out by their traits cost little, a further round costs more
     members = stored(members.select("key", "node", F.col("node").alias("root"), *traits), "group-members")
     found = []
-    centres = 1
+    centres, turn = 1, 0
     while not members.isEmpty():
-        if compare_rest and centres == growth**rounds:
+        if compare_rest and turn == rounds:
             found.append(stored(compare_rest(members), "group-links"))
             break
-        part = F.pmod(F.xxhash64("node", F.lit(centres)), F.lit(centres))
-        first = F.min(F.struct("node", "root", *traits))
+        # Where another way follows, one partner for each item and round is enough: copies hang together after that.
+        part = F.lit(turn) if compare_rest else F.pmod(F.xxhash64("node", F.lit(centres)), F.lit(centres))
+        first = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("drawn"), "node", "root", *traits))
         chosen = stored(members.groupBy("key", part.alias("part")).agg(first.alias("centre")).select("key", "centre"), "group-centres")
         candidates = members.join(chosen, "key").where("root <> centre.root")
         if may_link:
             candidates = candidates.where(may_link(F.col("traits"), F.col("centre.traits")))
+        if compare_rest:
+            candidates = candidates.groupBy("node").agg(F.min("centre").alias("centre"))
         pairs = candidates.select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
         links = stored(verify(pairs), "group-links")
-        # The centres have met every other member, so only the others may have more to compare.
-        rest = members.join(chosen.select("key", F.col("centre.node").alias("node")), ["key", "node"], "left_anti")
+        rest, moved = members, None
+        if not compare_rest:
+            # The centres have met every other member, so only the others may have more to compare.
+            rest = members.join(chosen.select("key", F.col("centre.node").alias("node")), ["key", "node"], "left_anti")
         if not links.isEmpty():
             found.append(links)
-            rest = _moved(rest, connected(_by_root(links, members)))
+            moved = connected(_by_root(links, members))
+            rest = _moved(rest, moved)
         # A key is settled when all its members are in one part.
         open_ = rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        members = stored(rest.join(open_.select("key"), "key", "left_semi"), "group-members")
-        centres *= growth
+        following = stored(rest.join(open_.select("key"), "key", "left_semi"), "group-members")
+        discard(members, chosen, *([moved] if moved else []))
+        members = following
+        centres, turn = centres * growth, turn + 1
     if not found:
         return members.select("node", "root")
     links = found[0]
     for more in found[1:]:
         links = links.unionAll(more)
-    return connected(links)
+    roots = connected(links)
+    discard(members, *found)
+    return roots
 
 
 def _by_root(links: DataFrame, members: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from conformer.llm.links import connected, link_groups
-from conformer.llm.storage import stored
+from conformer.llm.storage import discard, stored
 from conformer.llm.text_hash import mix, shingle_hashes, text_bytes, word_hashes
 from conformer.session import DEFAULT_BROADCAST_ROWS
 
 BAND_GROWTH = 1.25
 #: Sets and bytes of sets that one task compares with as many others.
 BLOCK_SETS, BLOCK_BYTES = 700, 8 << 20
+#: Sketch blocks are matched in so many parts, one after the other, so that only one part's shuffle is on disk.
+KEY_PARTS = 4
 
 
 def ngram_set(data: np.ndarray, words: int) -> np.ndarray:
@@ -174,6 +176,8 @@ def _compare_families(members: DataFrame, sets: DataFrame, percent: int) -> Data
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     dealt = rows.join(blocks, "root").select("root", "node", "grams", own.alias("own"), other.alias("other"))
     dealt = dealt.select("root", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "node", "grams")
+    # Else Spark would keep a whole family together, as its rows already are.
+    dealt = dealt.repartition("root", "one", "two")
     return dealt.groupBy("root", "one", "two").applyInPandas(lambda rows: _parts_of(rows, percent), "a long, b long")
 
 
@@ -188,12 +192,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     sketches = stored(_sketches(docs, words, percent), "parity-sketches")
     key = Window.partitionBy("key")
-    members = (
-        sketches.select("node", F.explode("keys").alias("key"))
-        .withColumn("low", F.min("node").over(key)).withColumn("high", F.max("node").over(key))
-        .where("low < high").select("key", "node").distinct()
-    )
-    members = stored(members, "sketch-matches")
+    matches = []
+    for part in range(KEY_PARTS):
+        keys = F.filter("keys", lambda k: F.pmod(k, F.lit(KEY_PARTS)) == part)
+        matches.append(stored(
+            sketches.select("node", F.explode(keys).alias("key"))
+            .withColumn("low", F.min("node").over(key)).withColumn("high", F.max("node").over(key))
+            .where("low < high").select("key", "node").distinct(), "sketch-matches"))
+    members = reduce(DataFrame.unionAll, matches)
     # Read again only one text of each set that shares a block with another one.
     first = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = stored(first.join(members.select("node").distinct(), "node", "left_semi"), "sketch-texts")
@@ -206,7 +212,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         one, other = (sets.select(F.col("node").alias(n), F.col("grams").alias(f"grams_{n}")) for n in ("a", "b"))
         return pairs.join(one, "a").join(other, "b").where(similar("grams_a", "grams_b")).select("a", "b")
 
-    roots = link_groups(members, verify, lambda rest: _compare_families(rest, sets, percent))
+    roots = link_groups(members, verify, lambda rest: _compare_families(rest, sets, percent), rounds=3)
+    discard(sets, wanted, *matches)
     parts = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = parts.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     by_node = parts.join(named, "root").select("node", "component_id")

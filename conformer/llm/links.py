@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from conformer.llm.storage import discard, stored
 
 
+#: Rounds in which each item meets one centre only.
+FIRST_TURNS = 2
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, root) for every node that ``links`` (a, b) join to another; the root is the smallest node.
 
@@ -57,22 +61,23 @@ def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     found = []
     centres, turn = 1, 0
     while not members.isEmpty():
-        if compare_rest and turn == rounds:
+        if centres == growth**rounds and compare_rest:
             found.append(stored(compare_rest(members), "group-links"))
             break
-        # Where another way follows, one partner for each item and round is enough: copies hang together after that.
-        part = F.lit(turn) if compare_rest else F.pmod(F.xxhash64("node", F.lit(centres)), F.lit(centres))
+        # At first one partner for each item is enough: copies hang together after that and need no further pairs.
+        one_each = turn < FIRST_TURNS
+        part = F.pmod(F.xxhash64("node", F.lit(centres)), F.lit(centres))
         first = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("drawn"), "node", "root", *traits))
         chosen = stored(members.groupBy("key", part.alias("part")).agg(first.alias("centre")).select("key", "centre"), "group-centres")
         candidates = members.join(chosen, "key").where("root <> centre.root")
         if may_link:
             candidates = candidates.where(may_link(F.col("traits"), F.col("centre.traits")))
-        if compare_rest:
+        if one_each:
             candidates = candidates.groupBy("node").agg(F.min("centre").alias("centre"))
         pairs = candidates.select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
         links = stored(verify(pairs), "group-links")
         rest, moved = members, None
-        if not compare_rest:
+        if not one_each:
             # The centres have met every other member, so only the others may have more to compare.
             rest = members.join(chosen.select("key", F.col("centre.node").alias("node")), ["key", "node"], "left_anti")
         if not links.isEmpty():
@@ -84,7 +89,7 @@ def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
         following = stored(rest.join(open_.select("key"), "key", "left_semi"), "group-members")
         discard(members, chosen, *([moved] if moved else []))
         members = following
-        centres, turn = centres * growth, turn + 1
+        centres, turn = centres if one_each else centres * growth, turn + 1
     if not found:
         return members.select("node", "root")
     links = found[0]

@@ -200,6 +200,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .withColumn("low", F.min("node").over(key)).withColumn("high", F.max("node").over(key))
             .where("low < high").select("key", "node").distinct(), "sketch-matches"))
     members = reduce(DataFrame.unionAll, matches)
+    whole, sketches = sketches, stored(sketches.drop("keys"), "set-sizes")
+    discard(whole)
     # Read again only one text of each set that shares a block with another one.
     first = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = stored(first.join(members.select("node").distinct(), "node", "left_semi"), "sketch-texts")
@@ -212,7 +214,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         one, other = (sets.select(F.col("node").alias(n), F.col("grams").alias(f"grams_{n}")) for n in ("a", "b"))
         return pairs.join(one, "a").join(other, "b").where(similar("grams_a", "grams_b")).select("a", "b")
 
-    roots = link_groups(members, verify, lambda rest: _compare_families(rest, sets, percent), rounds=3)
+    roots = link_groups(members, verify, lambda rest: _compare_families(rest, sets, percent))
     discard(sets, wanted, *matches)
     parts = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = parts.groupBy("root").agg(F.min("doc_id").alias("component_id"))

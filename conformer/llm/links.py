@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from conformer.llm.storage import discard, stored
 
 
-#: Rounds in which each item meets one centre only.
+#: Rounds in which each item meets one centre only, where traits do not rule pairs out.
 FIRST_TURNS = 2
 
 
@@ -65,7 +65,7 @@ def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
             found.append(stored(compare_rest(members), "group-links"))
             break
         # At first one partner for each item is enough: copies hang together after that and need no further pairs.
-        one_each = turn < FIRST_TURNS
+        one_each = turn < FIRST_TURNS and not may_link
         part = F.pmod(F.xxhash64("node", F.lit(centres)), F.lit(centres))
         first = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("drawn"), "node", "root", *traits))
         chosen = stored(members.groupBy("key", part.alias("part")).agg(first.alias("centre")).select("key", "centre"), "group-centres")

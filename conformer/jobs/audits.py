@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conformer.functions import mapping as M
@@ -39,13 +39,12 @@ def _kept_transactions(spark: SparkSession, folder: str, as_of: str, keep=()) ->
     return map_claims(joins.keep_known_contracts(claims, contracts), as_of, keep=keep)
 
 
-def audit_mapping_rules(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Check every transaction's labels against its claim's type, id prefix and source rule."""
-    tx = _kept_transactions(spark, folder, as_of, keep=("CLAIM_ID", "CLAIM_TYPE"))
+def mapping_rules() -> list[tuple[str, Column, Column]]:
+    """(name, condition on the claim, label that the transaction must carry then)."""
     ctype, cid = F.col("CLAIM_TYPE"), F.col("CLAIM_ID")
     other_type = ctype.isNull() | ~ctype.isin(1, 2)
     cl, rx = cid.startswith("CL"), cid.startswith("RX")
-    rules = [
+    return [
         ("type_2_corporate", ctype == 2, F.col("TRANSACTION_TYPE") == "Corporate"),
         ("type_1_private", ctype == 1, F.col("TRANSACTION_TYPE") == "Private"),
         ("type_other_unknown", other_type, F.col("TRANSACTION_TYPE") == "Unknown"),
@@ -55,7 +54,11 @@ def audit_mapping_rules(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
          F.col("TRANSACTION_DIRECTION") == ""),
         ("source_europe_3", F.lit(True), F.col("CONTRACT_SOURCE_SYSTEM") == M.SOURCE_SYSTEM_LABEL),
     ]
-    return audit.rule_checks(tx, rules)
+
+
+def audit_mapping_rules(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Check every transaction's labels against its claim's type, id prefix and source rule."""
+    return audit.rule_checks(_kept_transactions(spark, folder, as_of, keep=("CLAIM_ID", "CLAIM_TYPE")), mapping_rules())
 
 
 def audit_primary_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import re
 import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Distinct words that one Python process remembers.
-REMEMBERED_WORDS = 300_000
+#: Distinct words after which a Python process drops those that it has not met since the last time.
+REMEMBERED_WORDS = 500_000
 _END = "</w>"
 _NONE = np.iinfo(np.int64).max
 _BASE = 0x9E3779B97F4A7C15
@@ -48,9 +49,12 @@ def _byte_letters() -> list[str]:
 
 
 class WordTokenizer:
-    """Encodes with a word-level BPE file of the ``tokenizers`` library (lower case, ``</w>`` word ends)."""
+    """Encodes with a word-level BPE file of the ``tokenizers`` library (lower case, ``</w>`` word ends).
 
-    def __init__(self, path: str) -> None:
+    Without ``guess``, all new words are merged pair by pair, which is quicker where most guesses fail.
+    """
+
+    def __init__(self, path: str, guess: bool = True) -> None:
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         model = described["model"]
@@ -65,6 +69,19 @@ class WordTokenizer:
         self.token = [""] * size
         for token, i in {**vocab, **added}.items():
             self.token[i] = token
+        self._letters = _byte_letters()
+        self._packed = [i.to_bytes(4, "little") for i in range(size)]
+        self._bytes = {letter: b for b, letter in enumerate(self._letters)}
+        letters, numbers = _class_of("L"), _class_of("N")
+        space = "".join(c for c in map(chr, [*range(9, 14), 32, 0x85, 0xA0]))
+        self._words = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^{re.escape(space)}{letters}{numbers}]+").findall
+        self._ids: dict[str, bytes] = {}
+        self._forget()
+        self._guesses = guess
+        if guess:
+            self._prepare_guesses(vocab, merges, size)
+
+    def _prepare_guesses(self, vocab: dict[str, int], merges: list[list[str]], size: int) -> None:
         # When each token is born, and of which two.
         self._born, self._parts = np.full(size, -1), np.zeros((2, size), dtype=np.int64)
         self._merge: dict[tuple[int, int], tuple[int, int]] = {}
@@ -82,17 +99,11 @@ class WordTokenizer:
         self._reachable[made] = self._compatible(*self._parts[:, made], self._born[made])
         for i in made[np.argsort(self._born[made])]:
             self._reachable[i] &= self._reachable[self._parts[0, i]] and self._reachable[self._parts[1, i]]
-        self._letters = _byte_letters()
-        self._packed = [i.to_bytes(4, "little") for i in range(size)]
-        self._bytes = {letter: b for b, letter in enumerate(self._letters)}
         self._index_beginnings(vocab)
-        letters, numbers = _class_of("L"), _class_of("N")
-        space = "".join(c for c in map(chr, [*range(9, 14), 32, 0x85, 0xA0]))
-        self._words = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^{re.escape(space)}{letters}{numbers}]+").findall
-        self._forget()
 
     def _forget(self) -> None:
-        self._ids: dict[str, bytes] = {}
+        """Start anew, but keep what is known at hand until the next time, as common words come again soon."""
+        self._older, self._ids = self._ids, {}
         self._of_word: dict[str, bytes] = {}
 
     def _index_beginnings(self, vocab: dict[str, int]) -> None:
@@ -160,16 +171,19 @@ class WordTokenizer:
         order = np.argsort(word, kind="stable")
         return np.concatenate(tokens)[order], word[order]
 
-    def _merged(self, word: bytes) -> bytes:
+    def _merged(self, word: str) -> bytes:
         """Ids of a word by ordinary merging."""
-        spelt = word.decode() if word.isalpha() else "".join(map(self._letters.__getitem__, word))
+        spelt = word if word.isascii() and word.isprintable() else "".join(map(self._letters.__getitem__, word.encode()))
         return b"".join([self._packed[t.id] for t in self.library.model.tokenize(spelt)])
 
     def _learn_words(self, words: list[str]) -> None:
+        if not self._guesses:
+            self._of_word.update((w, self._merged(w)) for w in words)
+            return
         spelt = [w.encode() for w in words]
         for word, s in zip(words, spelt, strict=True):
             if len(s) > _LONG_WORD:
-                self._of_word[word] = self._merged(s)
+                self._of_word[word] = self._merged(word)
         words, spelt = [w for w in words if w not in self._of_word], [s for s in spelt if len(s) <= _LONG_WORD]
         if not words:
             return
@@ -179,8 +193,8 @@ class WordTokenizer:
         failed = np.zeros(len(words), dtype=bool)
         failed[word_of[inside[~self._compatible(tokens[inside], tokens[inside + 1])]]] = True
         ids, edges = tokens.astype("<u4").tobytes(), np.searchsorted(word_of, np.arange(len(words) + 1)) * 4
-        for k, (word, start, end, bad) in enumerate(zip(words, edges[:-1].tolist(), edges[1:].tolist(), failed.tolist(), strict=True)):
-            self._of_word[word] = self._merged(spelt[k]) if bad else ids[start:end]
+        for word, start, end, bad in zip(words, edges[:-1].tolist(), edges[1:].tolist(), failed.tolist(), strict=True):
+            self._of_word[word] = self._merged(word) if bad else ids[start:end]
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of new pieces, which may hold several words each."""
@@ -210,6 +224,9 @@ class WordTokenizer:
         if len(self._ids) > REMEMBERED_WORDS:
             self._forget()
         new = set().union(*split).difference(self._ids)
+        again = new & self._older.keys()
+        self._ids.update((p, self._older[p]) for p in again)
+        new -= again
         if new:
             self._learn(new)
         for pieces in split:
@@ -220,14 +237,10 @@ class WordTokenizer:
         return " ".join(map(self.token.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-_loaded: dict[str, WordTokenizer] = {}
-
-
-def word_tokenizer(path: str) -> WordTokenizer:
+@cache
+def word_tokenizer(path: str, guess: bool = True) -> WordTokenizer:
     """The tokenizer of a file, loaded once in each Python process."""
-    if path not in _loaded:
-        _loaded[path] = WordTokenizer(path)
-    return _loaded[path]
+    return WordTokenizer(path, guess)
 
 
 def vocabulary_path(name: str) -> str:

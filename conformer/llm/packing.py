@@ -84,7 +84,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = SEQUENCE_TOKENS, ke
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, step = word_tokenizer(path), 4 * capacity
+        tokenizer, step = word_tokenizer(path, guess=False), 4 * capacity
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

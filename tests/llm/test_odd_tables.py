@@ -11,14 +11,22 @@ from conformer.llm import bpe, exact_copies, fingerprints, licenses, line_dedup,
 VOCABULARY = bpe.vocabulary_path("word_bpe_49k.json")
 
 
-def test_letters_whose_lower_case_lies_elsewhere_are_encoded_like_the_library():
-    library, own = Tokenizer.from_file(VOCABULARY), bpe.WordTokenizer(VOCABULARY)
+@pytest.mark.parametrize("guess", [True, False])
+def test_letters_whose_lower_case_lies_elsewhere_are_encoded_like_the_library(guess):
+    library, own = Tokenizer.from_file(VOCABULARY), bpe.WordTokenizer(VOCABULARY, guess)
     letters = [chr(c) for c in range(32, 0x250)]
     texts = [t for c in letters for t in (f"a{c}", f"{c}a", f"b {c} c", f"{c}{c}1")]
     for text, ids in zip(texts, own.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_ids_stay_right_when_words_are_dropped_from_memory(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 3)
+    library, own = Tokenizer.from_file(VOCABULARY), bpe.WordTokenizer(VOCABULARY, guess=False)
+    for text in ["one two three, four", "two five \x02six\x7f", "one seven", "five two four <|endoftext|> eight", "two one"] * 2:
+        assert np.frombuffer(next(own.encode([text])), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     results = [fingerprints.fingerprint_edits(docs), packing.pack_documents(docs, VOCABULARY), bpe.encode_and_decode(docs, VOCABULARY),

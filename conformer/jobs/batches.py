@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conformer.functions.timeutil import batch_id, next_utc_midnight
-from conformer.plans import batches, retry_runs, upserts, version_history
+from conformer.plans import batches, loss_reports, retry_runs, upserts, version_history
 from conformer.session import new_work_dir
 from conformer.sources import runs
 from conformer.sources.tables import read_claims, read_contracts
@@ -93,3 +93,20 @@ def loss_development_triangle(spark: SparkSession, folder: str, path: str | None
     """Claims and incurred value of each loss year at each later year's end, with the growth from year to year."""
     last = after_last_arrival(read_claims(spark, folder), read_contracts(spark, folder)) - timedelta(days=1)
     return version_history.development_triangle(transactions_version_history(spark, folder, path), last.year)
+
+
+def claims_roll_forward(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Month by month, how new claims and corrections moved the total value from opening to closing balance."""
+    return loss_reports.monthly_movements(transactions_version_history(spark, folder, path))
+
+
+def loss_event_accumulation(spark: SparkSession, folder: str, path: str | None = None, days: int = 3) -> DataFrame:
+    """Each contract's current losses in events of at most ``days`` days."""
+    return loss_reports.loss_events(transactions_version_history(spark, folder, path), days)
+
+
+def claim_frequency(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Claims for each insured year, by calendar year and contract type, up to the last day that anything arrived."""
+    contracts = read_contracts(spark, folder)
+    last = after_last_arrival(read_claims(spark, folder), contracts) - timedelta(days=1)
+    return loss_reports.claim_frequency(transactions_version_history(spark, folder, path), contracts, last.date())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from conformer.functions import mapping as M
@@ -10,6 +10,7 @@ from conformer.jobs import DEFAULT_AS_OF
 from conformer.operators import joins
 from conformer.plans.terms import transactions_with_terms
 from conformer.plans.transactions import build_transactions, write_load
+from conformer.schemas import TRANSACTION_COLUMNS
 from conformer.session import new_work_dir
 from conformer.sources.tables import read_claims, read_contracts, read_transactions
 
@@ -33,6 +34,16 @@ def claims_to_transactions_coarse(spark: SparkSession, folder: str, as_of: str =
     return read_transactions(spark, path)
 
 
+def stored_column_counts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
+    """Run the coarse load and report the rows and NULLs of each column that it stored, counted by the write itself."""
+    claims, contracts = read_claims(spark, folder), read_contracts(spark, folder)
+    counts, path = Observation(), path or new_work_dir(spark, "transactions")
+    write_load(build_transactions(claims, contracts, as_of), claims, path, partitions=["CONTRACT_SOURCE_SYSTEM"], counts=counts)
+    found = counts.get
+    rows = [(c, found["ROWS"], found[c]) for c in TRANSACTION_COLUMNS]
+    return spark.createDataFrame(rows, "COLUMN_NAME string, ROWS_STORED long, NULLS long")
+
+
 def transactions_with_contract_terms(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every transaction with the type and insured period that its contract had when the claim was created."""
     return transactions_with_terms(read_claims(spark, folder), read_contracts(spark, folder), as_of)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from conformer.functions import mapping as M
@@ -75,13 +75,13 @@ def hot_partition_values(claims: DataFrame, hot_rows: int = DEFAULT_HOT_KEY_ROWS
 
 
 def write_load(df: DataFrame, claims: DataFrame, path: str, partitions: Sequence[str] = tuple(DEFAULT_PARTITIONS),
-               mode: str = "overwrite", fmt: str = "parquet") -> str:
+               mode: str = "overwrite", fmt: str = "parquet", counts: Observation | None = None) -> str:
     """Write load output; with the default layout, contracts carrying many claims are salted; without the contract id, all rows are."""
     from conformer.sources.tables import write_transactions
 
     hot = hot_partition_values(claims) if list(partitions) == list(DEFAULT_PARTITIONS) else None
     return write_transactions(df, path, partitions=partitions, mode=mode, fmt=fmt, hot_values=hot,
-                              spread_all="CONTRACT_SOURCE_SYSTEM_ID" not in partitions)
+                              spread_all="CONTRACT_SOURCE_SYSTEM_ID" not in partitions, counts=counts)
 
 
 def load_transactions(claims: DataFrame, contracts: DataFrame, path: str, as_of=None,

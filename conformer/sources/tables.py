@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,7 +69,7 @@ def write_transactions(df: DataFrame, path: str, partitions: Sequence[str] = tup
                        mode: str = "overwrite", fmt: str = "parquet",
                        schema: T.StructType = TRANSACTION_SCHEMA, write_tasks: int | None = None,
                        hot_values: DataFrame | None = None, spread_all: bool = False, salt_buckets: int = DEFAULT_SALT_BUCKETS,
-                       max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> str:
+                       max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE, counts: Observation | None = None) -> str:
     """Write a transactions frame as a partitioned table; returns a message naming the path.
 
     The frame must match ``schema`` exactly (names, order, types, nullability,
@@ -86,7 +86,8 @@ def write_transactions(df: DataFrame, path: str, partitions: Sequence[str] = tup
     * ``spread_all`` salts every row, for layouts of a few large directories;
     * ``write_tasks`` fixes the number of tasks instead (hash partitioning).
 
-    Files are cut at ``max_records_per_file`` rows.
+    Files are cut at ``max_records_per_file`` rows.  ``counts`` receives the number of rows
+    (``ROWS``) and of NULLs in each column while they are written, without another scan.
     """
     require_schema(df, schema)
     writer_df = df
@@ -110,6 +111,9 @@ def write_transactions(df: DataFrame, path: str, partitions: Sequence[str] = tup
         # A path cannot hold '', and storage would return NULL for it.
         text = [f.name for f in schema.fields if f.name in partitions and isinstance(f.dataType, T.StringType)]
         writer_df = writer_df.withColumns({c: F.when(F.col(c) == "", EMPTY_VALUE).otherwise(F.col(c)) for c in text})
+    if counts is not None:
+        # Counted by the writing tasks, after the shuffle: tasks before it may run again when an executor is lost.
+        writer_df = writer_df.observe(counts, F.count(F.lit(1)).alias("ROWS"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns])
     writer = writer_df.write.format(fmt).mode(mode).option("maxRecordsPerFile", max_records_per_file)
     writer = writer.option("partitionOverwriteMode", "static")  # whatever the session says, old rows go
     if partitions:

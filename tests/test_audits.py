@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 
-from conformer.jobs import audits
+from conformer.jobs import audits, batches, lookups
 from conformer.operators.audit import rule_checks
-from conformer.schemas import CLAIM_RECORD_SCHEMA, CONTRACT_RECORD_SCHEMA
+from conformer.operators.periods import period_violations
+from conformer.operators.source_ids import source_id_anomalies
+from conformer.schemas import CLAIM_RECORD_SCHEMA, CONTRACT_RECORD_SCHEMA, LOOKUP_REPLY_SCHEMA
 
 FIRST, SECOND = dt.datetime(2021, 3, 1, 8), dt.datetime(2021, 3, 2, 8)
 CLAIMS = [
@@ -56,3 +58,41 @@ def test_latest_versions_and_duplicates(spark, folder):
     latest = {(r.SOURCE_SYSTEM, r.CONTRACT_ID): r.CONTRACT_TYPE for r in audits.contracts_latest_version(spark, folder).collect()}
     assert latest == {("K", 1): "Reinsurance", ("K5", 1): "Direct"}
     assert [tuple(r) for r in audits.contract_duplicates(spark, folder).collect()] == [("K", 1, 2, 2, True)]
+
+
+def test_totals_and_quarantine_account_for_every_claim(spark, folder):
+    totals = {r.FEED_FILE: (r.ROWS_IN, r.AMOUNT_IN, r.ROWS_KEPT, r.ROWS_DROPPED, int(r.VALUE_KEPT)) for r in audits.control_totals(spark, folder).collect()}
+    assert totals == {"f1": (4, 25.0, 3, 1, 20), "f2": (1, 12.0, 1, 0, 12)}
+    assert {r.CLAIM_ID: r.REASONS for r in audits.claims_quarantine(spark, folder).collect()} == {
+        "RX_1": ["bad_loss_date", "bad_amount"], "CL_4": ["no_contract"]}
+
+
+def test_ids_that_lose_digits_or_collide_are_named(spark, folder):
+    assert [tuple(r) for r in audits.claim_id_collisions(spark, folder).collect()] == [(1, ["CL_1", "RX_1"], 2)]
+    ids = spark.createDataFrame([("CL_1",), ("CL_12345678901",), ("CL_9999999999",), ("cl_5",), (None,)], "CLAIM_ID string")
+    assert {r.CLAIM_ID: (r.REASON, r.SOURCE_SYSTEM_ID) for r in source_id_anomalies(ids).collect()} == {
+        "CL_12345678901": ("truncated", 1234567890), "CL_9999999999": ("overflow", None), "cl_5": ("not_numeric", None)}
+
+
+def test_losses_outside_the_insured_span_are_reported(spark):
+    contracts = spark.createDataFrame([("K", 1, "Direct", "01.01.2021", "31.01.2021", "01.01.2020 10:00", "g", FIRST)], CONTRACT_RECORD_SCHEMA)
+    losses = {"CL_1": "31.12.2020", "CL_2": "01.01.2021", "CL_3": "31.01.2021", "CL_4": "01.02.2021", "CL_5": None}
+    claims = spark.createDataFrame([("S", c, "K", 1, 1, lost, 1.0, None, "f", FIRST) for c, lost in losses.items()], CLAIM_RECORD_SCHEMA)
+    assert {r.CLAIM_ID: r.REASON for r in period_violations(claims, contracts).collect()} == {"CL_1": "before_period", "CL_4": "after_period"}
+
+
+def test_lookups_without_a_usable_reply_stay_pending(spark, folder):
+    digest = "ab" * 16
+    replies = [("RX_1", FIRST, 503, "busy", 5), ("RX_1", SECOND, 200, "{}", 5),
+               ("CL_1", FIRST, None, None, None), ("CL_1", SECOND, 200, f'{{"Digest": "{digest}"}}', 5)]
+    spark.createDataFrame(replies, LOOKUP_REPLY_SCHEMA).write.parquet(f"{folder}/lookup_replies.parquet")
+    assert [tuple(r) for r in lookups.pending_lookups(spark, folder).collect()] == [("RX_1", 200, 2)]
+    assert {tuple(r) for r in lookups.lookup_reply_errors(spark, folder).collect()} == {
+        ("RX_1", 2, 0, 1, 1, 0, "bad_body", 0), ("CL_1", 2, 1, 0, 0, 1, "ok", 1)}
+
+
+def test_batches_are_traced_to_their_files(spark, folder):
+    lineage = {(r.BATCH_ID[:8], r.FEED_FILE): (r.ROWS_READ, r.ROWS_WRITTEN) for r in batches.batch_lineage(spark, folder).collect()}
+    assert lineage == {("20210302", "f1"): (4, 3), ("20210303", "f2"): (1, 1)}
+    traced = sorted((r.BATCH_ID[:8], r.CLAIM_ID, r.FEED_FILE) for r in batches.transaction_trace(spark, folder).collect())
+    assert traced == [("20210302", "CL_1", "f1"), ("20210302", "CL_1", "f1"), ("20210302", "RX_1", "f1"), ("20210303", "CL_1", "f2")]

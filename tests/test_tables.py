@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -82,6 +84,15 @@ def test_hot_partition_values_are_spread_over_several_files(spark, scratch):
     assert "Successfully" in write_load(tx, claims, f"{scratch}/u")
 
 
+def test_many_small_directories_are_written_by_several_tasks(spark, scratch):
+    write_transactions(_tx(spark, [str(k) for k in range(40)]), f"{scratch}/t")
+    files = glob.glob(f"{scratch}/t/*/*/*.parquet")
+    assert len(files) == 40 and len({os.path.basename(f).split("-")[1] for f in files}) > 1
+    assert not glob.glob(f"{scratch}/t/*/*/.*.crc")
+    assert read_transactions(spark, f"{scratch}/t").count() == 40
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
 def test_overwrite_leaves_only_new_rows_under_dynamic_partition_overwrite(spark, scratch):
     path = f"{scratch}/t"
     write_transactions(_tx(spark, ["a1", "a2", "a3"]), path)

@@ -113,6 +113,17 @@ def test_quality_and_toxicity_tell_made_up_classes_apart(spark):
     assert max(r.toxicity for r in toxicity.score_toxicity(docs, none).collect()) < 0.01
 
 
+def test_every_labelled_text_counts_for_toxicity(spark):
+    # Invented words, a different one in each text.
+    words = [f"{a}{b}qx{a}" for a in "abcdefgh" for b in "vwyz"]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(len(words))], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(_docs(spark, words), labels)
+    for word in words:
+        letters = toxicity._letters(np.frombuffer(word.encode(), dtype=np.uint8))
+        known = model.gram_ratio[toxicity._buckets(letters, 0, toxicity.ORDER, len(letters) - toxicity.ORDER + 1)]
+        assert not np.isnan(known).any()
+
+
 def _components(sets, similar):
     root = {k: k for k in sets}
     for a in sets:

@@ -23,12 +23,13 @@ def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> Dat
 
     Ties on ``order`` go to the greatest row content (column by column, NULL smallest).
     """
+    # The key is the same in all rows of a group, so it is not carried a second time.
     ranked = F.struct(
         *[o.alias(f"__o{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("__row"),
+        F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in key]).alias("__row"),
     )
     picked = df.groupBy(*key).agg(F.max(ranked).alias("__best"))
-    return picked.select("__best.__row.*")
+    return picked.select(*[F.col(f"`{c}`") if c in key else F.col(f"__best.__row.`{c}`") for c in df.columns])
 
 
 def _version_order(creation_text: str) -> list[Column]:

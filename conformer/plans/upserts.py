@@ -2,7 +2,8 @@
 
 The table is dealt into buckets by claim id.  A merge reads and replaces only the buckets that its batch
 touches.  Replacing folders is not atomic, so the merged buckets are stored apart and marked first, and then put in
-place; after a stop between the two, the next merge starts by putting them in place again.
+place; after a stop between the two, the next merge starts by putting them in place again.  The first merge has nothing
+to replace and writes the table itself.
 """
 
 from __future__ import annotations
@@ -26,10 +27,14 @@ CURRENT = T.StructType([*[T.StructField(f.name, f.dataType) for f in TRANSACTION
                         T.StructField("CLAIM", CLAIM_RECORD_SCHEMA), _BUCKET])
 
 
-def _put_in_place(spark: SparkSession, path: str) -> None:
-    merged = spark.read.schema(CURRENT).parquet(f"{path}/merged")
-    writer = merged.hint("rebalance", "BUCKET").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _write_buckets(rows: DataFrame, path: str, replace: str) -> None:
+    """Write the current table; ``replace`` is ``dynamic`` for the buckets of ``rows`` only, or ``static`` for all."""
+    writer = rows.hint("rebalance", "BUCKET").write.mode("overwrite").option("partitionOverwriteMode", replace)
     writer.partitionBy("BUCKET").parquet(f"{path}/current")
+
+
+def _put_in_place(spark: SparkSession, path: str) -> None:
+    _write_buckets(spark.read.schema(CURRENT).parquet(f"{path}/merged"), path, "dynamic")
     runs.finish_run(spark, f"{path}/placed", runs.last_run(spark, f"{path}/prepared"))
 
 
@@ -43,18 +48,22 @@ def merge_claims(claims: DataFrame, contracts: DataFrame, path: str, run: str, b
     """
     spark = claims.sparkSession
     prepared = runs.last_run(spark, f"{path}/prepared")
-    if prepared != runs.last_run(spark, f"{path}/placed"):
+    if prepared is not None and prepared != runs.last_run(spark, f"{path}/placed"):
         _put_in_place(spark, path)
     kept = keep_known_contracts(claims, contracts)
     newest = latest_by(kept, ["CLAIM_ID"], creation_order()).withColumn("BUCKET", F.pmod(F.xxhash64("CLAIM_ID"), F.lit(buckets)).cast("int"))
     claim = F.struct(*CLAIM_RECORD_SCHEMA.fieldNames()).alias("CLAIM")
     batch = map_claims(newest.select("*", claim), next_utc_midnight("ARRIVED_AT"), keep=["CLAIM", "BUCKET"])
+    if prepared is None:
+        _write_buckets(batch.select(*CURRENT.fieldNames()), path, "static")
+        runs.finish_run(spark, f"{path}/placed", run)
+        runs.finish_run(spark, f"{path}/prepared", run)  # last, so that a merge that stops before starts afresh
+        return
     batch = runs.write_part(batch, path, "batch", run)
-    if prepared is not None:
-        touched = [r.BUCKET for r in batch.select("BUCKET").distinct().collect()]  # at most ``buckets``
-        stored = spark.read.schema(CURRENT).parquet(f"{path}/current").where(F.col("BUCKET").isin(touched))
-        order = [F.col("CREATION_DATE"), F.col("CLAIM.ARRIVED_AT"), F.col("CLAIM")]
-        batch = latest_by(stored.unionByName(batch), ["NSE_ID"], order)
+    touched = [r.BUCKET for r in batch.select("BUCKET").distinct().collect()]  # at most ``buckets``
+    stored = spark.read.schema(CURRENT).parquet(f"{path}/current").where(F.col("BUCKET").isin(touched))
+    order = [F.col("CREATION_DATE"), F.col("CLAIM.ARRIVED_AT"), F.col("CLAIM")]
+    batch = latest_by(stored.unionByName(batch), ["NSE_ID"], order)
     batch.select(*CURRENT.fieldNames()).write.mode("overwrite").parquet(f"{path}/merged")
     runs.finish_run(spark, f"{path}/prepared", run)
     _put_in_place(spark, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -98,6 +99,7 @@ def test_merged_batches_keep_the_latest_version(spark, claims, contracts, scratc
     assert _current(spark, f"{scratch}/daily") == expected
     upserts.merge_claims(claims, contracts, f"{scratch}/once", "1")
     assert _current(spark, f"{scratch}/once") == expected
+    assert sorted(os.listdir(f"{scratch}/once")) == ["current", "placed", "prepared"]  # the first merge stores its rows once
     # A merge that stops before its buckets are in place is completed by the next one.
     upserts.merge_claims(batches[0][1], contracts, f"{scratch}/stopped", "1")
     with monkeypatch.context() as stopped:

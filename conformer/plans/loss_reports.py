@@ -70,10 +70,12 @@ def loss_events(history: DataFrame, days: int = 3) -> DataFrame:
         return F.when(F.coalesce(covered, F.lit(False)), found).otherwise(F.concat(found, F.array(day)))
 
     # One entry for each loss day, so the lists are as long as the calendar at most.
-    by_contract = losses.groupBy(contract).agg(F.sort_array(F.collect_list("BUSINESS_DATE")).alias("lost"))
-    events = by_contract.select(contract, F.posexplode(F.aggregate("lost", F.array().cast("array<date>"), opened)).alias("before", "opens"))
-    covered = events.select(contract, (F.col("before") + 1).alias("EVENT_NO"), F.explode(F.sequence("opens", F.date_add("opens", days - 1))).alias("BUSINESS_DATE"))
-    return losses.join(covered, [contract, "BUSINESS_DATE"]).groupBy(contract, "EVENT_NO").agg(
+    by_contract = losses.groupBy(contract).agg(F.sort_array(F.collect_list(F.struct("BUSINESS_DATE", "CLAIMS", "INCURRED"))).alias("lost"))
+    opens = F.aggregate(F.col("lost.BUSINESS_DATE"), F.array().cast("array<date>"), opened)
+    by_day = by_contract.select(contract, "lost", opens.alias("opens")).select(contract, "opens", F.inline("lost"))
+    # A loss belongs to the event that opened last by its day.
+    event = F.size(F.filter("opens", lambda day: day <= F.col("BUSINESS_DATE")))
+    return by_day.groupBy(contract, event.alias("EVENT_NO")).agg(
         F.min("BUSINESS_DATE").alias("FIRST_LOSS"), F.max("BUSINESS_DATE").alias("LAST_LOSS"), F.sum("CLAIMS").alias("CLAIMS"), _total(F.col("INCURRED")).alias("INCURRED"))
 
 

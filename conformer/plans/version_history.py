@@ -27,13 +27,14 @@ def version_openings(rows: DataFrame) -> DataFrame:
     """(nine state columns, VERSION, VALID_FROM) for each change of state among written rows.
 
     A transaction has one row for each midnight after the first aggregation, which combines before the
-    shuffle, so a claim that was sent a million times is no heavier than others.
+    shuffle, so a claim that was sent a million times is no heavier than others.  Each column is carried once.
     """
-    state = F.struct(*[f.name for f in _STATE])
-    ranked = F.struct(*[F.col(c).alias(f"o{k}") for k, c in enumerate(VERSION_ORDER)], state.alias("state"))
+    others = [f.name for f in _STATE if f.name not in ("NSE_ID", *VERSION_ORDER)]
+    ranked = F.struct(*VERSION_ORDER, *others)
     nightly = rows.groupBy("NSE_ID", F.col("SYSTEM_TIMESTAMP").alias("VALID_FROM")).agg(F.max(ranked).alias("greatest"))
     in_time = Window.partitionBy("NSE_ID").orderBy("VALID_FROM")
-    known = nightly.select("NSE_ID", "VALID_FROM", F.max("greatest").over(in_time)["state"].alias("state"))
+    state = F.struct(*[F.col("NSE_ID") if f.name == "NSE_ID" else F.col(f"known.{f.name}") for f in _STATE])
+    known = nightly.select("NSE_ID", "VALID_FROM", F.max("greatest").over(in_time).alias("known")).select("NSE_ID", "VALID_FROM", state.alias("state"))
     changed = known.withColumn("before", F.lag("state").over(in_time)).where(~F.col("state").eqNullSafe(F.col("before")))
     return changed.withColumn("VERSION", F.row_number().over(in_time)).select("state.*", "VERSION", "VALID_FROM")
 

@@ -67,3 +67,12 @@ def test_frequency_counts_only_losses_on_insured_days(spark, history):
     rows = loss_reports.claim_frequency(history, contracts, dt.date(2020, 5, 12)).orderBy("YEAR", "CONTRACT_TYPE").collect()
     assert [(*r[:4], int(r.INCURRED), r.FREQUENCY) for r in rows] == [
         (2019, "unknown", 1, 0, 0, 0.0), (2020, "direct", 10, 3, 37, 109.5), (2020, "unknown", 126, 1, 9, 365 / 126)]
+
+
+def test_loss_events_read_the_history_once(spark, capsys):
+    history = spark.range(9).selectExpr("id % 2 AS CONTRACT_SOURCE_SYSTEM_ID", "date_add(DATE'2020-01-01', int(id)) AS BUSINESS_DATE",
+                                        "CAST(1 AS decimal(16,5)) AS CONFORMED_VALUE", "CAST(NULL AS timestamp) AS VALID_TO")
+    events = loss_reports.loss_events(history)
+    events.explain()
+    assert capsys.readouterr().out.count("Range (") == 1
+    assert sum(r.CLAIMS for r in events.collect()) == 9

@@ -159,6 +159,19 @@ def test_connected_groups_of_a_long_chain(spark):
     assert found == {k: 0 for k in range(1, 41)} | {100: 99}
 
 
+def test_keys_of_few_members_are_compared_in_one_go(spark):
+    members = spark.createDataFrame([(k // 5, k, k % 2) for k in range(50)], "key long, node long, traits long")
+    compared = []
+
+    def verify(pairs):
+        compared.append({(r.a, r.b) for r in pairs.collect()})
+        return pairs.where("a = 4 and b = 2")
+
+    found = links.link_groups(members, verify, may_link=lambda one, other: one == other).collect()
+    assert [(r.node, r.root) for r in found] == [(4, 2)]
+    assert compared == [{(a, b) for a in range(50) for b in range(a) if a // 5 == b // 5 and (a - b) % 2 == 0}]
+
+
 def test_repeated_and_slightly_edited_lines_go_once(spark):
     line = " ".join(_words(7, 40))
     edited = line.replace(sorted(set(line.split()))[20], "mmm")

@@ -124,6 +124,16 @@ def test_every_labelled_text_counts_for_toxicity(spark):
         assert not np.isnan(known).any()
 
 
+def test_scale_of_toxicity_scores_comes_from_every_labelled_text(spark, monkeypatch):
+    # Invented words stand for plain prose and insults.
+    texts = [" ".join(_words(k, 30)) + " zqzqx wqzzy" * (k % 2) for k in range(40)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, toxic int")
+    fit, used = toxicity._logistic, []
+    monkeypatch.setattr(toxicity, "_logistic", lambda measured: used.append(measured.count()) or fit(measured))
+    toxicity.train_toxicity(_docs(spark, texts), labels)
+    assert used == [40]
+
+
 def _components(sets, similar):
     root = {k: k for k in sets}
     for a in sets:

@@ -97,6 +97,16 @@ def test_ordinal_regression_learns_ordered_grades():
     assert (np.digitize(features[2000:] @ weights, cuts) == grade[2000:]).mean() > 0.9
 
 
+def test_groups_packed_with_their_token_ids_are_bounded_by_text_size(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 10_000)
+    docs = _docs(spark, [" ".join(_words(k, 200)) for k in range(60)])
+    size = docs.selectExpr("sum(octet_length(text))").first()[0]
+    rows = packing.pack_documents(docs, VOCABULARY, keep_ids=True).collect()
+    assert len({r.doc_id for r in rows}) == 60
+    assert len({r.sequence_id >> 40 for r in rows}) > size / 10_000 / 2
+    assert len({r.sequence_id >> 40 for r in packing.pack_documents(docs, VOCABULARY).collect()}) == 1
+
+
 def test_quality_and_toxicity_tell_made_up_classes_apart(spark):
     # Invented words stand for plain prose, junk and insults.
     plain = [" ".join(_words(k, 80)) for k in range(160)]

@@ -192,6 +192,21 @@ def test_keys_of_few_members_are_compared_in_one_go(spark):
     assert compared == [{(a, b) for a in range(50) for b in range(a) if a // 5 == b // 5 and (a - b) % 2 == 0}]
 
 
+def test_many_pairs_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(links, "MANY_PAIRS", 100)
+    members = spark.createDataFrame([(k // 20, k, 0) for k in range(60)], "key long, node long, traits long")
+    compared = []
+
+    def verify(pairs):
+        compared.append([(r.a, r.b) for r in pairs.collect()])
+        return pairs.where("a - b = 2")
+
+    found = links.link_groups(members, verify, may_link=lambda one, other: one == other).collect()
+    assert {r.node: r.root for r in found} == {k: k - k % 20 + k % 2 for k in range(60) if k % 20 > 1}
+    assert sorted(sum(compared, [])) == [(a, b) for a in range(60) for b in range(a) if a // 20 == b // 20]
+    assert max(map(len, compared)) < 300
+
+
 def test_repeated_and_slightly_edited_lines_go_once(spark):
     line = " ".join(_words(7, 40))
     edited = line.replace(sorted(set(line.split()))[20], "mmm")
